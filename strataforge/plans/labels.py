@@ -84,10 +84,11 @@ def match_rate(sample: DataFrame, labels: DataFrame, low_pct: float = presets.LO
     agg = flagged.rollup("brand").agg(
         F.count_distinct("nik").alias("n_submitted"),
         F.count_distinct(F.when(F.col("__matched"), F.col("nik"))).alias("n_matched"),
+        F.grouping("brand").alias("__total"),
     )
     pct = pct_half_up(F.col("n_matched"), F.col("n_submitted"))
     out = agg.select(
-        F.when(F.grouping_id() == 0, F.col("brand")).otherwise(F.lit("all")).alias("brand"),
+        F.when(F.col("__total") == 0, F.col("brand")).otherwise(F.lit("all")).alias("brand"),
         "n_submitted", "n_matched", pct.alias("match_pct"),
     )
     return out.withColumn("low", F.col("match_pct") < F.lit(low_pct))

@@ -100,6 +100,21 @@ def oversampled_stratified_sample(
     return stratified_sample(universe, seed, targets)
 
 
+def oversample_plan(universe: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per quota row: rows to draw so expected matches reach the quota,
+    rows available in the universe, and whether they suffice."""
+    strata = ["brand", "province", "age_bin"]
+    available = stratum_counts(universe, strata).withColumnRenamed("stratum_n", "available")
+    draw = ceil_div(F.col("quota") * F.lit(10000), F.col("expected_match_bp"))
+    plan = quotas.withColumn("rows_to_draw", draw)
+    joined = join_null_safe(plan, available, strata, "left")
+    avail = F.coalesce(F.col("available"), F.lit(0)).cast("long")
+    return joined.select(
+        "quota_id", "brand", "province", "age_bin", "quota", "expected_match_bp", "rows_to_draw",
+        avail.alias("available"), F.when(F.col("rows_to_draw").isNotNull(), avail >= F.col("rows_to_draw")).alias("enough"),
+    )
+
+
 def top_up_sample(
     universe: DataFrame,
     first_sample: DataFrame,
