@@ -39,8 +39,8 @@ from strataforge.streaming import usage
 
 log = logging.getLogger("strataforge.jobs")
 
-DEFAULT_SEED = "strataforge-2026"
-SIMPLE_SAMPLE_N = 50_000
+DEFAULT_SEED = presets.DEFAULT_SEED
+SIMPLE_SAMPLE_N = presets.DEFAULT_SIMPLE_SAMPLE_N
 TOP_UP_PER_BRAND = 5_000
 OVERSAMPLE_RATE_BP = 4_000
 SUBMISSION_TARGET = 200

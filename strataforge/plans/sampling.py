@@ -169,3 +169,104 @@ def draw_stratified_sample(
     for group, got, want in achieved_sizes(stored, target):
         log.info("sample size %s: %d of target %d", group, got, want)
     return sort_sample(stored)
+
+
+def _key_sql(cols) -> str:
+    return " || '||' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+
+
+def allocation_sql(universe_sql: str, target: int, strata=presets.STRATA_DIMS) -> str:
+    """DuckDB: largest-remainder quotas per brand over `universe_sql`."""
+    cols = ["brand", *strata]
+    col_list = ", ".join(cols)
+    return f"""
+WITH u AS ({universe_sql}),
+c AS (SELECT {col_list}, count(*) AS stratum_n FROM u GROUP BY {col_list}),
+t AS (SELECT *, {_key_sql(cols)} AS stratum_key, CAST({int(target)} AS HUGEINT) * stratum_n AS tn,
+             sum(stratum_n) OVER (PARTITION BY brand) AS big_n FROM c),
+f AS (SELECT *, tn // big_n AS fl, tn % big_n AS rem FROM t),
+s AS (SELECT *, {int(target)} - sum(fl) OVER (PARTITION BY brand) AS slots,
+             row_number() OVER (PARTITION BY brand ORDER BY rem DESC, stratum_key, {col_list}) AS rk FROM f)
+SELECT {col_list}, stratum_key, CAST(stratum_n AS BIGINT) AS stratum_n,
+       CAST(fl + CASE WHEN rk <= slots THEN 1 ELSE 0 END AS BIGINT) AS quota FROM s"""
+
+
+def _rank_sql(seed: str) -> str:
+    return f"sha256('{seed}{presets.SEP}' || msisdn)"
+
+
+_UNIVERSE_COLS = ", ".join(f"r.{c}" for c in presets.UNIVERSE_COLUMNS)
+
+
+def stratified_sample_sql(universe_sql: str, target: int, seed: str, strata=presets.STRATA_DIMS) -> str:
+    """DuckDB: the first min(quota, n) rows per stratum in hash order."""
+    cols = ["brand", *strata]
+    col_list = ", ".join(cols)
+    on = " AND ".join(f"r.{c} = q.{c}" for c in cols)
+    return f"""
+WITH q AS ({allocation_sql(universe_sql, target, strata)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY {col_list} ORDER BY {_rank_sql(seed)}, msisdn) AS rn
+      FROM ({universe_sql}) u)
+SELECT {_UNIVERSE_COLS} FROM r JOIN q ON {on} WHERE r.rn <= q.quota"""
+
+
+def simple_random_sample_sql(universe_sql: str, n: int, seed: str) -> str:
+    return f"SELECT * FROM ({universe_sql}) u ORDER BY {_rank_sql(seed)}, msisdn LIMIT {int(n)}"
+
+
+def quota_sample_sql(universe_sql: str, seed: str) -> str:
+    return f"""
+WITH q AS (SELECT brand, province, age_bin, sum(quota) AS quota FROM provider_quotas GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY brand, province, age_bin ORDER BY {_rank_sql(seed)}, msisdn) AS rn
+      FROM ({universe_sql}) u)
+SELECT {_UNIVERSE_COLS} FROM r JOIN q ON r.brand = q.brand AND r.province = q.province AND r.age_bin = q.age_bin
+WHERE r.rn <= q.quota"""
+
+
+def oversample_plan_sql(universe_sql: str) -> str:
+    return f"""
+WITH a AS (SELECT brand, province, age_bin, count(*) AS available FROM ({universe_sql}) u GROUP BY ALL)
+SELECT q.quota_id, q.brand, q.province, q.age_bin, q.quota, q.expected_match_bp,
+       CASE WHEN q.expected_match_bp > 0 THEN CAST((q.quota * 10000 + q.expected_match_bp - 1) // q.expected_match_bp AS BIGINT) END AS rows_to_draw,
+       CAST(coalesce(a.available, 0) AS BIGINT) AS available,
+       CASE WHEN q.expected_match_bp > 0 THEN coalesce(a.available, 0) >= (q.quota * 10000 + q.expected_match_bp - 1) // q.expected_match_bp END AS enough
+FROM provider_quotas q LEFT JOIN a ON a.brand = q.brand AND a.province = q.province AND a.age_bin = q.age_bin"""
+
+
+def _universe_sql() -> str:
+    from strataforge.plans.universe import BUILD_UNIVERSE_SQL
+
+    return BUILD_UNIVERSE_SQL
+
+
+# DuckDB: quota table at the default target.
+ALLOCATE_QUOTAS_SQL = allocation_sql(_universe_sql(), presets.DEFAULT_TARGET_PER_BRAND)
+
+# DuckDB: the stratified sample at the default target and seed.
+DRAW_STRATIFIED_SAMPLE_SQL = stratified_sample_sql(_universe_sql(), presets.DEFAULT_TARGET_PER_BRAND, presets.DEFAULT_SEED)
+
+# DuckDB: the sample over province and age bin only.
+STRATIFIED_SAMPLE_CUSTOM_SQL = stratified_sample_sql(
+    _universe_sql(), presets.DEFAULT_TARGET_PER_BRAND, presets.DEFAULT_SEED, ("province", "age_bin")
+)
+
+# DuckDB: simple random sample of the default size.
+SIMPLE_RANDOM_SAMPLE_SQL = simple_random_sample_sql(_universe_sql(), presets.DEFAULT_SIMPLE_SAMPLE_N, presets.DEFAULT_SEED)
+
+# DuckDB: sample to the provider's quota table.
+QUOTA_SAMPLE_SQL = quota_sample_sql(_universe_sql(), presets.DEFAULT_SEED)
+
+# DuckDB: rows to submit per quota row.
+OVERSAMPLE_PLAN_SQL = oversample_plan_sql(_universe_sql())
+
+# DuckDB: the sample enlarged for a 40% expected match rate.
+OVERSAMPLED_STRATIFIED_SAMPLE_SQL = stratified_sample_sql(
+    _universe_sql(), oversampled_target(presets.DEFAULT_TARGET_PER_BRAND, 4000), presets.DEFAULT_SEED
+)
+
+# DuckDB: the sorted sample cut to the default cap.
+CAPPED_STRATIFIED_SAMPLE_SQL = (
+    f"SELECT * FROM ({DRAW_STRATIFIED_SAMPLE_SQL}) s ORDER BY "
+    + ", ".join(f"{c} NULLS FIRST" for c in SORT_COLUMNS)
+    + f", msisdn LIMIT {presets.DEFAULT_CAP}"
+)

@@ -110,6 +110,8 @@ DEFAULT_FEATURE_START = _dt.date(2026, 1, 1)
 DEFAULT_FEATURE_END = _dt.date(2026, 5, 1)
 DEFAULT_TAX_YEAR = 2025
 DEFAULT_LATENESS = "30 days"
+DEFAULT_SEED = "strataforge-2026"
+DEFAULT_SIMPLE_SAMPLE_N = 50_000
 LOW_MATCH_PCT = 40.0
 QC_MISSING_LIMIT_PCT = 5.0
 
