@@ -105,3 +105,66 @@ def build_training_set(universe: DataFrame, features: DataFrame, labels: DataFra
     rows = with_features(universe, features)
     out = rows.join(label, rows["nik"] == label["__nik"], "inner")
     return out.select(*TRAINING_COLUMNS)
+
+
+# DuckDB statements of the same jobs, used to cross-check them.
+
+FIRST_ARRIVALS_SQL = """
+SELECT event_id, msisdn, event_ts, ingested_at, event_type, amount_idr, volume_mb, channel FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, msisdn, event_ts, event_type,
+                                amount_idr, volume_mb, channel) AS rn FROM usage_events) WHERE rn = 1
+"""
+
+BEHAVIOUR_FEATURES_SQL = f"""
+WITH e AS (SELECT * FROM ({FIRST_ARRIVALS_SQL}) f
+           WHERE msisdn IS NOT NULL AND event_ts >= TIMESTAMP '{presets.DEFAULT_FEATURE_START.isoformat()}'
+             AND event_ts < TIMESTAMP '{presets.DEFAULT_FEATURE_END.isoformat()}'),
+st AS (SELECT msisdn, activation_date FROM (SELECT *, row_number() OVER (PARTITION BY msisdn ORDER BY partition_month DESC,
+        activation_date NULLS FIRST) AS rn FROM subscriber_status) WHERE rn = 1),
+g AS (SELECT msisdn, count(*) AS n_events, count(*) FILTER (WHERE event_type = 'topup') AS topup_count,
+             CAST(coalesce(sum(amount_idr) FILTER (WHERE event_type = 'topup'), 0) AS BIGINT) AS topup_amount,
+             CAST(coalesce(sum(amount_idr) FILTER (WHERE event_type IN ('bundle', 'voice', 'sms', 'roaming')), 0) AS BIGINT) AS spend,
+             coalesce(sum(volume_mb), 0.0) AS data_mb, count(*) FILTER (WHERE event_type = 'roaming') AS roaming_events,
+             count(DISTINCT CAST(event_ts AS DATE)) AS active_days FROM e GROUP BY msisdn)
+SELECT g.*, CAST(DATE '{presets.DEFAULT_FEATURE_END.isoformat()}' - st.activation_date AS INTEGER) AS tenure_days
+FROM g LEFT JOIN st ON st.msisdn = g.msisdn
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS n_events,
+       count(*) FILTER (WHERE ingested_at - event_ts > INTERVAL 24 HOUR) AS n_late,
+       max(epoch_us(ingested_at) - epoch_us(event_ts)) / 3600000000.0 AS max_delay_hours
+FROM ({FIRST_ARRIVALS_SQL}) f GROUP BY 1
+"""
+
+DAILY_USAGE_ROLLUP_SQL = f"""
+SELECT msisdn, CAST(event_ts AS DATE) AS event_date, count(*) AS n_events,
+       CAST(coalesce(sum(amount_idr) FILTER (WHERE event_type = 'topup'), 0) AS BIGINT) AS topup_amount,
+       coalesce(sum(volume_mb), 0.0) AS data_mb
+FROM ({FIRST_ARRIVALS_SQL}) f WHERE msisdn IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def training_set_sql(universe_sql: str, tax_year: int = presets.DEFAULT_TAX_YEAR) -> str:
+    from strataforge.plans.labels import MERGE_INCOME_LABELS_SQL
+
+    feats = ", ".join(
+        f"coalesce(f.{c}, 0) AS {c}" for c in FEATURE_COLUMNS
+    )
+    return f"""
+WITH u AS ({universe_sql}), f AS ({BEHAVIOUR_FEATURES_SQL}), l AS ({MERGE_INCOME_LABELS_SQL})
+SELECT u.msisdn, u.nik, u.brand, u.province, u.age_bin, u.ses_category, {feats},
+       CASE WHEN f.n_events IS NOT NULL THEN f.tenure_days END AS tenure_days, l.annual_income_idr
+FROM u LEFT JOIN f ON f.msisdn = u.msisdn JOIN l ON l.nik = u.nik AND l.tax_year = {int(tax_year)}
+WHERE l.annual_income_idr IS NOT NULL
+"""
+
+
+def _universe_sql() -> str:
+    from strataforge.plans.universe import BUILD_UNIVERSE_SQL
+
+    return BUILD_UNIVERSE_SQL
+
+
+# DuckDB: training rows for the default tax year.
+BUILD_TRAINING_SET_SQL = training_set_sql(_universe_sql())

@@ -114,3 +114,69 @@ def matched_representativeness(
     """The matched part of the sample against the population, per brand."""
     matched = with_match_flag(sample, labels).where(F.col("__matched")).drop("__matched")
     return representativeness(matched, population, "msisdn", dims, ["brand"], presets.PROFILE_NULL_LABELS)
+
+
+# DuckDB statements of the same jobs, used to cross-check them.
+
+MERGE_INCOME_LABELS_SQL = """
+SELECT nik, tax_year, annual_income_idr, income_band, record_id, received_at FROM (
+  SELECT trim(nik) AS nik, tax_year, annual_income_idr, income_band, record_id, received_at,
+         row_number() OVER (PARTITION BY trim(nik), tax_year ORDER BY received_at DESC, record_id DESC) AS rn
+  FROM income_labels) WHERE rn = 1
+"""
+
+LABEL_CORRECTIONS_SQL = """
+SELECT nik, tax_year, n_records, first_income, current_income, first_income IS DISTINCT FROM current_income AS changed FROM (
+  SELECT trim(nik) AS nik, tax_year, count(*) AS n_records,
+         arg_min(annual_income_idr, (received_at, record_id)) AS first_income,
+         arg_max(annual_income_idr, (received_at, record_id)) AS current_income
+  FROM income_labels GROUP BY trim(nik), tax_year HAVING count(*) >= 2)
+"""
+
+_COVERED = "SELECT DISTINCT trim(nik) AS nik FROM income_labels"
+
+
+def match_rate_sql(sample_sql: str) -> str:
+    return f"""
+WITH s AS (SELECT brand, trim(nik) AS nik FROM ({sample_sql}) x WHERE nik IS NOT NULL),
+m AS (SELECT s.*, c.nik IS NOT NULL AS matched FROM s LEFT JOIN ({_COVERED}) c ON c.nik = s.nik),
+g AS (SELECT coalesce(brand, 'all') AS brand, count(DISTINCT nik) AS n_submitted,
+             count(DISTINCT CASE WHEN matched THEN nik END) AS n_matched FROM m GROUP BY ROLLUP (brand))
+SELECT brand, n_submitted, n_matched,
+       CASE WHEN n_submitted > 0 THEN CAST((20000 * n_matched + n_submitted) // (2 * n_submitted) AS DOUBLE) / 100 END AS match_pct,
+       CASE WHEN n_submitted > 0 THEN CAST((20000 * n_matched + n_submitted) // (2 * n_submitted) AS DOUBLE) / 100 < 40 END AS low
+FROM g"""
+
+
+def coverage_sql(universe_sql: str) -> str:
+    return f"""
+WITH u AS (SELECT brand, province, nik FROM ({universe_sql}) x WHERE nik IS NOT NULL),
+m AS (SELECT u.*, c.nik IS NOT NULL AS covered FROM u LEFT JOIN ({_COVERED}) c ON c.nik = trim(u.nik)),
+g AS (SELECT brand, province, count(DISTINCT nik) AS n_ids, count(DISTINCT CASE WHEN covered THEN nik END) AS n_covered FROM m GROUP BY ALL)
+SELECT brand, province, n_ids, n_covered, CAST((20000 * n_covered + n_ids) // (2 * n_ids) AS DOUBLE) / 100 AS cover_pct,
+       CAST((20000 * n_covered + n_ids) // (2 * n_ids) AS DOUBLE) / 100 < 40 AS low FROM g"""
+
+
+def _sample_sql() -> str:
+    from strataforge.plans.sampling import DRAW_STRATIFIED_SAMPLE_SQL
+
+    return DRAW_STRATIFIED_SAMPLE_SQL
+
+
+def _universe_sql() -> str:
+    from strataforge.plans.universe import BUILD_UNIVERSE_SQL
+
+    return BUILD_UNIVERSE_SQL
+
+
+def matched_representativeness_sql(sample_sql: str, universe_sql: str) -> str:
+    from strataforge.plans.quality import representativeness_sql
+
+    matched = f"SELECT s.* FROM ({sample_sql}) s WHERE trim(s.nik) IN ({_COVERED})"
+    return representativeness_sql(matched, universe_sql)
+
+
+# DuckDB: match rate of the default sample.
+MATCH_RATE_SQL = match_rate_sql(_sample_sql())
+# DuckDB: expected match rate from the coverage list.
+EXPECTED_MATCH_RATE_COVERAGE_SQL = coverage_sql(_universe_sql())
