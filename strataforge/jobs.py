@@ -123,7 +123,7 @@ def universe_size_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_national_ids(spark: SparkSession, root: str) -> DataFrame:
-    return identities.shared_national_ids(_universe(_t(spark, root)))
+    return universe.shared_national_ids(_universe(_t(spark, root)))
 
 
 # Allocation and sampling

@@ -168,3 +168,28 @@ def _universe_sql() -> str:
 
 # DuckDB: training rows for the default tax year.
 BUILD_TRAINING_SET_SQL = training_set_sql(_universe_sql())
+
+# DuckDB: the streamed features (no tenure).
+BEHAVIOUR_FEATURES_STREAM_SQL = (
+    f"SELECT msisdn, {', '.join(FEATURE_COLUMNS)} FROM ({BEHAVIOUR_FEATURES_SQL}) f"
+)
+
+
+def summary_stats_sql(source_sql: str, cols, by: str | None = "brand") -> str:
+    """DuckDB: count, mean, sample stddev, min, quartiles and max per column."""
+    parts = []
+    by_sel = f"{by}, " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    for c in cols:
+        v = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT {by_sel}'{c}' AS feature, count({v}) AS n, avg({v}) AS mean, "
+            f"CASE WHEN count({v}) >= 2 THEN stddev_samp({v}) END AS stddev, min({v}) AS min, "
+            f"quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.5) AS median, quantile_cont({v}, 0.75) AS q3, "
+            f"max({v}) AS max FROM src WHERE {c} IS NOT NULL {group}"
+        )
+    return f"WITH src AS ({source_sql}) " + " UNION ALL ".join(parts)
+
+
+# DuckDB: exploratory summary of the training set per brand.
+SUMMARY_STATS_SQL = summary_stats_sql(BUILD_TRAINING_SET_SQL, [*FEATURE_COLUMNS, "tenure_days", "annual_income_idr"])

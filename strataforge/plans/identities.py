@@ -80,14 +80,6 @@ def registry_daily_counts(
     return out
 
 
-def shared_national_ids(universe: DataFrame) -> DataFrame:
-    """IDs held by two or more distinct numbers of the population."""
-    agg = universe.where(F.col("nik").isNotNull()).groupBy("nik").agg(
-        F.count_distinct("msisdn").alias("n_msisdn"), F.count_distinct("brand").alias("n_brands")
-    )
-    return agg.where(F.col("n_msisdn") >= 2)
-
-
 def _sql_date(d: _dt.date) -> str:
     return f"DATE '{d.isoformat()}'"
 

@@ -180,3 +180,5 @@ def matched_representativeness_sql(sample_sql: str, universe_sql: str) -> str:
 MATCH_RATE_SQL = match_rate_sql(_sample_sql())
 # DuckDB: expected match rate from the coverage list.
 EXPECTED_MATCH_RATE_COVERAGE_SQL = coverage_sql(_universe_sql())
+# DuckDB: matched part of the default sample against the universe.
+MATCHED_REPRESENTATIVENESS_SQL = matched_representativeness_sql(_sample_sql(), _universe_sql())

@@ -216,6 +216,14 @@ def universe_size_by_month(
     )
 
 
+def shared_national_ids(universe: DataFrame) -> DataFrame:
+    """IDs held by two or more distinct numbers of the population."""
+    agg = universe.where(F.col("nik").isNotNull()).groupBy("nik").agg(
+        F.count_distinct("msisdn").alias("n_msisdn"), F.count_distinct("brand").alias("n_brands")
+    )
+    return agg.where(F.col("n_msisdn") >= 2)
+
+
 def _age_bin_sql(col: str) -> str:
     parts = [f"WHEN {col} IS NULL THEN NULL"]
     for label, low, high in presets.AGE_BINS:
@@ -322,3 +330,10 @@ SELECT brand,
        count(*) AS n, count({_fold_sql('coalesce(own, lookup_tier)')}) AS n_grouped
 FROM j GROUP BY 1, 2
 """
+
+
+# DuckDB: IDs held by several numbers of the universe.
+SHARED_NATIONAL_IDS_SQL = f"""
+SELECT nik, count(DISTINCT msisdn) AS n_msisdn, count(DISTINCT brand) AS n_brands
+FROM ({BUILD_UNIVERSE_SQL}) u WHERE nik IS NOT NULL GROUP BY nik HAVING count(DISTINCT msisdn) >= 2
+"""
