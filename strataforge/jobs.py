@@ -365,15 +365,25 @@ def _event_stream(spark: SparkSession, root: str) -> DataFrame:
     return usage.read_event_stream(spark, os.path.join(root, "usage_events.parq*"), base_path=root)
 
 
-def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
-    return usage.ingest_usage_stream(
-        _event_stream(spark, root), scratch_path(spark, "usage-clean"), scratch_path(spark, "usage-clean-ckpt")
+def _ingest(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Replays the usage table through the ingest stream and closes the
+    input, so every event is final."""
+    clean_path = scratch_path(spark, "usage-clean")
+    clean = usage.ingest_usage_stream(
+        _event_stream(spark, root), clean_path, scratch_path(spark, "usage-clean-ckpt"), close_input=True
     )
+    return clean, clean_path
+
+
+def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root)[0]
 
 
 def behaviour_features_stream(spark: SparkSession, root: str) -> DataFrame:
+    _, clean_path = _ingest(spark, root)
     return usage.behaviour_features_stream(
-        _event_stream(spark, root), scratch_path(spark, "features-updates"), scratch_path(spark, "features-ckpt")
+        usage.read_clean_stream(spark, clean_path), scratch_path(spark, "features-updates"),
+        scratch_path(spark, "features-ckpt"),
     )
 
 
