@@ -72,10 +72,14 @@ def _salt(spark: SparkSession) -> str:
     return secrets.token_hex(16)
 
 
-def _stored_sample(spark: SparkSession, root: str, target=presets.DEFAULT_TARGET_PER_BRAND, seed=DEFAULT_SEED) -> DataFrame:
+def _stored_sample(
+    spark: SparkSession, root: str, target=presets.DEFAULT_TARGET_PER_BRAND, seed=DEFAULT_SEED,
+    since=presets.DEFAULT_SINCE, out_path: str | None = None,
+) -> DataFrame:
     t = _t(spark, root)
     return sampling.draw_stratified_sample(
-        t.registries(), t["profile"], t["ses"], t["tier_lookup"], scratch_path(spark, "sample"), seed, target
+        t.registries(), t["profile"], t["ses"], t["tier_lookup"], out_path or scratch_path(spark, "sample"),
+        seed, target, since,
     )
 
 
@@ -133,37 +137,53 @@ def allocate_quotas(spark: SparkSession, root: str, target=presets.DEFAULT_TARGE
     return sampling.allocate_quotas(_universe(_t(spark, root)), target)
 
 
-def draw_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_sample(spark, root)
+def draw_stratified_sample(
+    spark: SparkSession, root: str, since=presets.DEFAULT_SINCE, target=presets.DEFAULT_TARGET_PER_BRAND,
+    seed: str = DEFAULT_SEED, out_path: str | None = None,
+) -> DataFrame:
+    """The sampler: writes the sample table (replacing an earlier one at
+    `out_path`) and returns it sorted by brand and stratum."""
+    return _stored_sample(spark, root, target, seed, since, out_path)
 
 
-def capped_stratified_sample(spark: SparkSession, root: str, cap: int = presets.DEFAULT_CAP) -> DataFrame:
-    return sampling.capped_sample(_stored_sample(spark, root), cap)
+def capped_stratified_sample(
+    spark: SparkSession, root: str, cap: int = presets.DEFAULT_CAP, target=presets.DEFAULT_TARGET_PER_BRAND,
+    seed: str = DEFAULT_SEED,
+) -> DataFrame:
+    return sampling.capped_sample(_stored_sample(spark, root, target, seed), cap)
 
 
-def stratified_sample_custom(spark: SparkSession, root: str, dims=CUSTOM_DIMS) -> DataFrame:
+def stratified_sample_custom(
+    spark: SparkSession, root: str, dims=CUSTOM_DIMS, target=presets.DEFAULT_TARGET_PER_BRAND, seed: str = DEFAULT_SEED
+) -> DataFrame:
     u = cut_lineage(_universe(_t(spark, root)))
-    return sampling.stratified_sample(u, DEFAULT_SEED, presets.DEFAULT_TARGET_PER_BRAND, strata=list(dims))
+    return sampling.stratified_sample(u, seed, target, strata=list(dims))
 
 
-def simple_random_sample(spark: SparkSession, root: str, n: int = SIMPLE_SAMPLE_N) -> DataFrame:
-    return sampling.simple_random_sample(cut_lineage(_universe(_t(spark, root))), n, DEFAULT_SEED)
+def simple_random_sample(spark: SparkSession, root: str, n: int = SIMPLE_SAMPLE_N, seed: str = DEFAULT_SEED) -> DataFrame:
+    return sampling.simple_random_sample(cut_lineage(_universe(_t(spark, root))), n, seed)
 
 
-def quota_sample(spark: SparkSession, root: str) -> DataFrame:
+def quota_sample(spark: SparkSession, root: str, seed: str = DEFAULT_SEED) -> DataFrame:
     t = _t(spark, root)
-    return sampling.quota_sample(cut_lineage(_universe(t)), t["provider_quotas"], DEFAULT_SEED)
+    return sampling.quota_sample(cut_lineage(_universe(t)), t["provider_quotas"], seed)
 
 
-def oversampled_stratified_sample(spark: SparkSession, root: str, rate_bp: int = OVERSAMPLE_RATE_BP) -> DataFrame:
+def oversampled_stratified_sample(
+    spark: SparkSession, root: str, rate_bp: int = OVERSAMPLE_RATE_BP, target: int = presets.DEFAULT_TARGET_PER_BRAND,
+    seed: str = DEFAULT_SEED,
+) -> DataFrame:
     u = cut_lineage(_universe(_t(spark, root)))
-    return sampling.oversampled_stratified_sample(u, DEFAULT_SEED, presets.DEFAULT_TARGET_PER_BRAND, rate_bp)
+    return sampling.oversampled_stratified_sample(u, seed, target, rate_bp)
 
 
-def top_up_sample(spark: SparkSession, root: str, k: int = TOP_UP_PER_BRAND) -> DataFrame:
-    first = _stored_sample(spark, root)
+def top_up_sample(
+    spark: SparkSession, root: str, k: int = TOP_UP_PER_BRAND, target=presets.DEFAULT_TARGET_PER_BRAND,
+    seed: str = DEFAULT_SEED, seed2: str = DEFAULT_SEED + "/top-up",
+) -> DataFrame:
+    first = _stored_sample(spark, root, target, seed)
     u = cut_lineage(_universe(_t(spark, root)))
-    return sampling.top_up_sample(u, first, k, DEFAULT_SEED + "/top-up")
+    return sampling.top_up_sample(u, first, k, seed2)
 
 
 def oversample_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -287,9 +307,16 @@ def qc_restricted_in_sample(spark: SparkSession, root: str) -> DataFrame:
 # Handoff
 
 
-def write_pseudonymized_handoff(spark: SparkSession, root: str) -> DataFrame:
-    sample = _stored_sample(spark, root)
-    return handoff.write_pseudonymized_handoff(sample, _salt(spark), scratch_path(spark, "handoff"))
+def write_pseudonymized_handoff(
+    spark: SparkSession, root: str, salt: str | None = None, out_path: str | None = None,
+    target=presets.DEFAULT_TARGET_PER_BRAND, seed: str = DEFAULT_SEED,
+) -> DataFrame:
+    """Writes the handoff table (replacing an earlier one) from the stored
+    sample. Without `salt`, the session's salt setting is used."""
+    sample = _stored_sample(spark, root, target, seed)
+    return handoff.write_pseudonymized_handoff(
+        sample, salt if salt is not None else _salt(spark), out_path or scratch_path(spark, "handoff")
+    )
 
 
 def pseudonymize_unsalted(spark: SparkSession, root: str) -> DataFrame:
@@ -297,15 +324,20 @@ def pseudonymize_unsalted(spark: SparkSession, root: str) -> DataFrame:
     return handoff.pseudonymize_unsalted(sample, handoff.HANDOFF_KEEP, opt_in=True)
 
 
-def export_handoff_files(spark: SparkSession, root: str) -> DataFrame:
-    hand = write_pseudonymized_handoff(spark, root)
-    return handoff.export_handoff_files(hand, scratch_path(spark, "delivery"))
+def export_handoff_files(
+    spark: SparkSession, root: str, out_dir: str | None = None, allowed=presets.HANDOFF_COLUMNS, salt: str | None = None
+) -> DataFrame:
+    hand = write_pseudonymized_handoff(spark, root, salt)
+    return handoff.export_handoff_files(hand, out_dir or scratch_path(spark, "delivery"), allowed)
 
 
-def prepare_provider_submission(spark: SparkSession, root: str, target: int = SUBMISSION_TARGET) -> DataFrame:
+def prepare_provider_submission(
+    spark: SparkSession, root: str, target: int = SUBMISSION_TARGET, seed: str = DEFAULT_SEED,
+    salt: str | None = None, out_dir: str | None = None,
+) -> DataFrame:
     """Sample, gate, pseudonymise and export; raises before export when a
     gate check fails."""
-    sample = _stored_sample(spark, root, target)
+    sample = _stored_sample(spark, root, target, seed)
     report = cut_lineage(quality.gate(sample, 2 * int(target)))
     report.write.mode("overwrite").parquet(scratch_path(spark, "qc-gate"))
     prof = distribution_profile(sample, "msisdn", presets.PROFILE_DIMS, presets.PROFILE_NULL_LABELS)
@@ -313,8 +345,10 @@ def prepare_provider_submission(spark: SparkSession, root: str, target: int = SU
     failed = quality.failed_checks(report)
     if failed:
         raise RuntimeError("QC gate failed, nothing exported: " + ", ".join(failed))
-    hand = handoff.write_pseudonymized_handoff(sample, _salt(spark), scratch_path(spark, "handoff"))
-    return handoff.export_handoff_files(hand, scratch_path(spark, "delivery"))
+    hand = handoff.write_pseudonymized_handoff(
+        sample, salt if salt is not None else _salt(spark), scratch_path(spark, "handoff")
+    )
+    return handoff.export_handoff_files(hand, out_dir or scratch_path(spark, "delivery"))
 
 
 # Labels and match rates
@@ -379,19 +413,25 @@ def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root)[0]
 
 
+def _daily(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Replays the usage table through the daily rollup and closes the input."""
+    path = scratch_path(spark, "daily-usage")
+    daily = usage.daily_usage_rollup_stream(
+        _event_stream(spark, root), path, scratch_path(spark, "daily-usage-ckpt"), close_input=True
+    )
+    return daily, path
+
+
 def behaviour_features_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, clean_path = _ingest(spark, root)
+    _, daily_path = _daily(spark, root)
     return usage.behaviour_features_stream(
-        usage.read_clean_stream(spark, clean_path), scratch_path(spark, "features-updates"),
+        usage.read_daily_stream(spark, daily_path), scratch_path(spark, "features-updates"),
         scratch_path(spark, "features-ckpt"),
     )
 
 
 def daily_usage_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
-    return usage.daily_usage_rollup_stream(
-        _event_stream(spark, root), scratch_path(spark, "daily-usage"), scratch_path(spark, "daily-usage-ckpt"),
-        close_input=True,
-    )
+    return _daily(spark, root)[0]
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:

@@ -21,11 +21,13 @@ SPEND_TYPES = ("bundle", "voice", "sms", "roaming")
 FEATURE_COLUMNS = ("n_events", "topup_count", "topup_amount", "spend", "data_mb", "roaming_events", "active_days")
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
+def first_arrivals(events: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     """One row per event id: the version with the earliest `ingested_at`
-    (exact repeats and later redeliveries dropped)."""
-    best = pick_per_key(events, ["event_id"], [], list(EVENT_PAYLOAD))
-    return best.select(*EVENT_COLUMNS)
+    (exact repeats and later redeliveries dropped). `columns` limits what is
+    carried through the shuffle to what the caller needs."""
+    payload = [c for c in EVENT_PAYLOAD if c in columns or c == "ingested_at"]
+    best = pick_per_key(events, ["event_id"], [], payload)
+    return best.select(*[c for c in EVENT_COLUMNS if c in columns or c == "event_id"])
 
 
 def feature_aggregates(events: DataFrame):
@@ -59,7 +61,8 @@ def behaviour_features(
 ) -> DataFrame:
     """Per number with an event in [start, end): counts, spend, usage,
     active days, and tenure at `end` from the newest status row."""
-    clean = in_window(first_arrivals(events), start, end).where(F.col("msisdn").isNotNull())
+    needed = ("event_id", "msisdn", "event_ts", "event_type", "amount_idr", "volume_mb")
+    clean = in_window(first_arrivals(events, needed), start, end).where(F.col("msisdn").isNotNull())
     feats = clean.groupBy("msisdn").agg(*feature_aggregates(clean))
     tenure = newest_status(status).select(
         "msisdn", F.datediff(F.lit(end), F.col("activation_date")).cast("int").alias("tenure_days")
@@ -70,7 +73,7 @@ def behaviour_features(
 def late_arrival_report(events: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per event date: events, those arriving more than `late_after_hours`
     after the event, and the largest delay in hours."""
-    clean = first_arrivals(events)
+    clean = first_arrivals(events, ("event_id", "event_ts", "ingested_at"))
     delay_s = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingested_at"))
     hours = delay_s / F.lit(3_600_000_000.0)
     return clean.groupBy(F.to_date("event_ts").alias("event_date")).agg(
