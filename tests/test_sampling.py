@@ -125,20 +125,28 @@ def test_top_up_excludes_first_sample(uni):
     assert {r["brand"]: r["count"] for r in extra.groupBy("brand").count().collect()} == {"brand_a": 50, "brand_b": 50}
 
 
-def test_fallback_when_threshold_keeps_too_few(spark):
-    # Strata whose candidate count falls short of the quota take all their
-    # rows and still return exactly the first k by hash.
+@pytest.mark.parametrize("sigmas,rows_margin", [(8.0, 16.0), (-6.0, -40.0)])
+def test_exact_with_and_without_fallback(spark, monkeypatch, sigmas, rows_margin):
+    # With a negative margin the thresholds keep too few candidates, so every
+    # stratum takes the fallback path; the rows must be the same.
+    import hashlib
+
+    from strataforge.operators import select
+
+    monkeypatch.setattr(select, "MARGIN_SIGMAS", sigmas)
+    monkeypatch.setattr(select, "MARGIN_ROWS", rows_margin)
     rows = [(f"k{i:03d}", "s1" if i % 3 else "s2") for i in range(300)]
     df = spark.createDataFrame(rows, "msisdn string, s string")
     quotas = df.groupBy("s").agg(F.count("*").alias("stratum_n")).withColumn("quota", F.lit(90))
     got = first_per_stratum(df, ["s"], quotas, "msisdn", "x").select("msisdn").collect()
-    import hashlib
-
     want = []
     for s in ("s1", "s2"):
         keys = sorted((hashlib.sha256(f"x||{k}".encode()).hexdigest(), k) for k, st in rows if st == s)
         want += [k for _, k in keys[:90]]
     assert sorted(r["msisdn"] for r in got) == sorted(want)
+    one = first_per_stratum(df, [], df.agg(F.count("*").alias("stratum_n")).withColumn("quota", F.lit(50)), "msisdn", "x")
+    keys = sorted((hashlib.sha256(f"x||{k}".encode()).hexdigest(), k) for k, _ in rows)
+    assert sorted(r["msisdn"] for r in one.collect()) == sorted(k for _, k in keys[:50])
 
 
 def test_capped_sample_cuts_last_strata(uni):
