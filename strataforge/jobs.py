@@ -72,17 +72,25 @@ def _salt(spark: SparkSession) -> str:
     return secrets.token_hex(16)
 
 
-def _stored_sample(
+def _draw(
     spark: SparkSession, root: str, target=presets.DEFAULT_TARGET_PER_BRAND, seed=DEFAULT_SEED,
     since=presets.DEFAULT_SINCE, out_path: str | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The stored sample and the materialised universe it was drawn from."""
     t = _t(spark, root)
-    return sampling.draw_stratified_sample(
+    return sampling.draw_with_universe(
         t.registries(), t["profile"], t["ses"], t["tier_lookup"], out_path or scratch_path(spark, "sample"),
         seed, target, since,
     )
 
 
+def _stored_sample(
+    spark: SparkSession, root: str, target=presets.DEFAULT_TARGET_PER_BRAND, seed=DEFAULT_SEED,
+    since=presets.DEFAULT_SINCE, out_path: str | None = None,
+) -> DataFrame:
+    return _draw(spark, root, target, seed, since, out_path)[0]
+
+
 # Identities and universe
 
 
@@ -181,8 +189,7 @@ def top_up_sample(
     spark: SparkSession, root: str, k: int = TOP_UP_PER_BRAND, target=presets.DEFAULT_TARGET_PER_BRAND,
     seed: str = DEFAULT_SEED, seed2: str = DEFAULT_SEED + "/top-up",
 ) -> DataFrame:
-    first = _stored_sample(spark, root, target, seed)
-    u = cut_lineage(_universe(_t(spark, root)))
+    first, u = _draw(spark, root, target, seed)
     return sampling.top_up_sample(u, first, k, seed2)
 
 
@@ -225,14 +232,13 @@ def qc_format_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qc_strata_fit(spark: SparkSession, root: str) -> DataFrame:
-    sample = _stored_sample(spark, root)
-    plan = sampling.allocate_quotas(_universe(_t(spark, root)))
+    sample, u = _draw(spark, root)
+    plan = sampling.allocate_quotas(u)
     return qc_ops.strata_fit(sample, plan, sampling.SORT_COLUMNS)
 
 
 def qc_representativeness(spark: SparkSession, root: str) -> DataFrame:
-    sample = _stored_sample(spark, root)
-    pop = _universe(_t(spark, root))
+    sample, pop = _draw(spark, root)
     return qc_ops.representativeness(
         sample, pop, "msisdn", presets.REPRESENTATIVENESS_DIMS, ["brand"], presets.PROFILE_NULL_LABELS
     )
@@ -372,8 +378,8 @@ def expected_match_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matched_representativeness(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return labels.matched_representativeness(_stored_sample(spark, root), t["income_labels"], _universe(t))
+    sample, u = _draw(spark, root)
+    return labels.matched_representativeness(sample, _t(spark, root)["income_labels"], u)
 
 
 # Loads
@@ -481,14 +487,21 @@ def calibrate_scores(spark: SparkSession, root: str, score_col: str = "topup_amo
     return model.calibrate_scores(_training(spark, root), DEFAULT_SEED, score_col)
 
 
+def _population_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Every universe number with its features (materialised), and the
+    labelled training rows derived from it."""
+    t = _t(spark, root)
+    feats = features.behaviour_features(t["usage_events"], t["subscriber_status"])
+    rows = cut_lineage(features.with_features(_universe(t), feats))
+    return rows, cut_lineage(features.attach_labels(rows, t["income_labels"]))
+
+
 def score_population(spark: SparkSession, root: str) -> DataFrame:
     """Trains and saves the model, then loads it and scores the whole
     universe into a scores table (replacing an earlier run)."""
-    t = _t(spark, root)
+    rows, training = _population_rows(spark, root)
     path = scratch_path(spark, "income-model")
-    model.train_income_model(_training(spark, root), DEFAULT_SEED, path)
-    feats = features.behaviour_features(t["usage_events"], t["subscriber_status"])
-    rows = features.with_features(_universe(t), feats)
+    model.train_income_model(training, DEFAULT_SEED, path)
     scores = model.score_population(path, rows)
     out = scratch_path(spark, "scores")
     scores.write.mode("overwrite").parquet(out)
@@ -500,7 +513,5 @@ def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def semi_supervised_income_model(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    feats = features.behaviour_features(t["usage_events"], t["subscriber_status"])
-    pool = features.with_features(_universe(t), feats)
-    return model.semi_supervised_income_model(_training(spark, root), pool, DEFAULT_SEED)
+    rows, training = _population_rows(spark, root)
+    return model.semi_supervised_income_model(training, rows, DEFAULT_SEED)

@@ -101,11 +101,15 @@ def with_features(universe: DataFrame, features: DataFrame) -> DataFrame:
 def build_training_set(universe: DataFrame, features: DataFrame, labels: DataFrame, tax_year: int = presets.DEFAULT_TAX_YEAR) -> DataFrame:
     """Universe numbers with a non-NULL income label for `tax_year`, matched
     through the number's national ID."""
+    return attach_labels(with_features(universe, features), labels, tax_year)
+
+
+def attach_labels(rows: DataFrame, labels: DataFrame, tax_year: int = presets.DEFAULT_TAX_YEAR) -> DataFrame:
+    """Rows with features joined to the current non-NULL label of their ID."""
     current = merge_labels(labels).where(F.col("tax_year") == F.lit(int(tax_year)))
     label = current.where(F.col("annual_income_idr").isNotNull()).select(
         F.col("nik").alias("__nik"), "annual_income_idr"
     )
-    rows = with_features(universe, features)
     out = rows.join(label, rows["nik"] == label["__nik"], "inner")
     return out.select(*TRAINING_COLUMNS)
 

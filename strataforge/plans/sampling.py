@@ -160,6 +160,21 @@ def draw_stratified_sample(
     """The whole sampler: pre-check the lookup, build and materialise the
     universe, allocate, select, and store the sample (replacing an earlier
     one). Returns the stored sample, sorted by brand and stratum."""
+    return draw_with_universe(registries, profile, ses, lookup, out_path, seed, target, since)[0]
+
+
+def draw_with_universe(
+    registries: Mapping[str, DataFrame],
+    profile: DataFrame,
+    ses: DataFrame,
+    lookup: DataFrame,
+    out_path: str,
+    seed: str,
+    target: int | Mapping[str, int] = presets.DEFAULT_TARGET_PER_BRAND,
+    since=presets.DEFAULT_SINCE,
+) -> tuple[DataFrame, DataFrame]:
+    """As `draw_stratified_sample`, also returning the materialised universe
+    so that checks against the population do not rebuild it."""
     if not tier_lookup_is_unique(lookup):
         n_bad = check_tier_lookup_unique(lookup).count()
         log.warning("tier lookup is not unique: %d cells repeat; conflicting cells give no tier", n_bad)
@@ -168,7 +183,7 @@ def draw_stratified_sample(
     stored = replace_table(sample, out_path)
     for group, got, want in achieved_sizes(stored, target):
         log.info("sample size %s: %d of target %d", group, got, want)
-    return sort_sample(stored)
+    return sort_sample(stored), universe
 
 
 def _key_sql(cols) -> str:
