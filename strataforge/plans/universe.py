@@ -10,7 +10,6 @@ cell and broadcast after a size check.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame

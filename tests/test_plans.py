@@ -6,7 +6,6 @@ import io
 
 import pytest
 
-from strataforge import presets
 from strataforge.operators.profile import distribution_profile
 from strataforge.plans import features, sampling, universe
 from strataforge.plans.tables import Tables
