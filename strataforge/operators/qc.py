@@ -157,3 +157,10 @@ def gate(
                for c, o, lim, p in checks]
     one = sample.sparkSession.range(1).select(F.explode(F.array(*structs)).alias("c"))
     return one.select("c.check", "c.observed", "c.limit", "c.passed")
+
+
+def unique_key_check(df: DataFrame, key: str) -> DataFrame:
+    """`(n_rows, n_distinct, passed)`: a key is unique when the row count
+    equals its distinct non-NULL values, so a NULL key also fails."""
+    agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(key).alias("n_distinct"))
+    return agg.withColumn("passed", F.col("n_rows") == F.col("n_distinct"))

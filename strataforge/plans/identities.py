@@ -18,6 +18,18 @@ from strataforge.functions import has_any_prefix, is_valid_nik
 from strataforge.sources.tables import scan_since
 
 
+def _check_key_type(df: DataFrame, name: str) -> None:
+    """Numbers may be text or integers; a floating-point number would turn
+    into scientific notation when read as text, so it is refused."""
+    from pyspark.sql import types as T
+
+    dtype = df.schema["msisdn"].dataType
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)) and not (
+        isinstance(dtype, T.DecimalType) and dtype.scale == 0
+    ):
+        raise TypeError(f"{name}.msisdn is {dtype.simpleString()}; store numbers as text or integers")
+
+
 def usable_registry_rows(
     registries: Mapping[str, DataFrame],
     since=presets.DEFAULT_SINCE,
@@ -28,6 +40,7 @@ def usable_registry_rows(
     with the registry's brand (a number of another brand is dropped)."""
     parts = []
     for name, df in registries.items():
+        _check_key_type(df, name)
         brand = registry_brands[name]
         rows = scan_since(df, "dt_id", since).where(has_any_prefix("msisdn", prefixes[brand]) & is_valid_nik("nik"))
         parts.append(rows.select("dt_id", "msisdn", "nik", F.lit(brand).alias("brand")))
