@@ -193,6 +193,12 @@ def top_up_sample(
     return sampling.top_up_sample(u, first, k, seed2)
 
 
+def sample_design_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Inverse inclusion rate of every sampled row's stratum."""
+    sample, u = _draw(spark, root)
+    return sampling.design_weights(sample, u)
+
+
 def oversample_plan(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sampling.oversample_plan(_universe(t), t["provider_quotas"])

@@ -175,9 +175,11 @@ def draw_with_universe(
 ) -> tuple[DataFrame, DataFrame]:
     """As `draw_stratified_sample`, also returning the materialised universe
     so that checks against the population do not rebuild it."""
-    if not tier_lookup_is_unique(lookup):
+    if tier_lookup_is_unique(lookup):
+        log.info("tier lookup pre-check passed: one row per cell, no NULL cell")
+    else:
         n_bad = check_tier_lookup_unique(lookup).count()
-        log.warning("tier lookup is not unique: %d cells repeat; conflicting cells give no tier", n_bad)
+        log.warning("tier lookup pre-check failed: %d cells repeat or a cell is NULL; conflicting cells give no tier", n_bad)
     universe = cut_lineage(build_universe(registries, profile, ses, lookup, since))
     sample = stratified_sample(universe, seed, target)
     stored = replace_table(sample, out_path)
@@ -285,3 +287,40 @@ CAPPED_STRATIFIED_SAMPLE_SQL = (
     + ", ".join(f"{c} NULLS FIRST" for c in SORT_COLUMNS)
     + f", msisdn LIMIT {presets.DEFAULT_CAP}"
 )
+
+
+def design_weights(sample: DataFrame, universe: DataFrame, strata: Sequence[str] = presets.STRATA_DIMS) -> DataFrame:
+    """Per sampled row, its stratum's inverse inclusion rate: stratum size in
+    the universe over rows sampled from it. Weighted sums over the sample
+    estimate population totals. `(msisdn, brand, stratum_key, stratum_n,
+    sampled_n, design_weight)`."""
+    from strataforge.operators.allocate import stratum_key
+
+    cols = [presets.GROUP_COL, *strata]
+    sizes = stratum_counts(universe, cols)
+    taken = sample.groupBy(*cols).agg(F.count(F.lit(1)).alias("sampled_n"))
+    weights = join_null_safe(taken, sizes, cols, "inner")
+    rows = join_null_safe(sample.select(presets.KEY_COL, *cols), weights, cols, "inner")
+    return rows.select(
+        presets.KEY_COL, presets.GROUP_COL, stratum_key(cols).alias("stratum_key"),
+        F.col("stratum_n").cast("long").alias("stratum_n"), F.col("sampled_n").cast("long").alias("sampled_n"),
+        (F.col("stratum_n") / F.col("sampled_n")).alias("design_weight"),
+    )
+
+
+def design_weights_sql(sample_sql: str, universe_sql: str) -> str:
+    cols = ["brand", *presets.STRATA_DIMS]
+    col_list = ", ".join(cols)
+    on = " AND ".join(f"s.{c} = n.{c}" for c in cols)
+    on2 = " AND ".join(f"s.{c} = m.{c}" for c in cols)
+    return f"""
+WITH s AS ({sample_sql}),
+n AS (SELECT {col_list}, count(*) AS stratum_n FROM ({universe_sql}) u GROUP BY ALL),
+m AS (SELECT {col_list}, count(*) AS sampled_n FROM s GROUP BY ALL)
+SELECT s.msisdn, s.brand, {_key_sql(['s.' + c for c in cols])} AS stratum_key, n.stratum_n, m.sampled_n,
+       CAST(n.stratum_n AS DOUBLE) / m.sampled_n AS design_weight
+FROM s JOIN n ON {on} JOIN m ON {on2}"""
+
+
+# DuckDB: design weights of the default sample.
+SAMPLE_DESIGN_WEIGHTS_SQL = design_weights_sql(DRAW_STRATIFIED_SAMPLE_SQL, _universe_sql())

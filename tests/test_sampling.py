@@ -154,3 +154,14 @@ def test_capped_sample_cuts_last_strata(uni):
     capped = sampling.capped_sample(s, 150).collect()
     assert len(capped) == 150
     assert all(r["brand"] == "brand_a" for r in capped[:100])
+
+
+def test_design_weights(uni, duck):
+    s = sampling.stratified_sample(uni, "seed-w", 150)
+    w = sampling.design_weights(s, uni)
+    assert_same_rows(w, duck, sampling.design_weights_sql(
+        sampling.stratified_sample_sql(universe.BUILD_UNIVERSE_SQL, 150, "seed-w"), universe.BUILD_UNIVERSE_SQL))
+    # Weighted counts recover the sizes of the sampled strata.
+    total = w.groupBy("brand").agg(F.sum("design_weight").alias("t")).collect()
+    sizes = sampling.allocate_quotas(uni, 150).where("quota > 0").groupBy("brand").agg(F.sum("stratum_n").alias("n")).collect()
+    assert {r["brand"]: round(r["t"]) for r in total} == {r["brand"]: r["n"] for r in sizes}
