@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
-    Taken from the running context or from `spark.checkpoint.dir`. The folder
-    must be on storage every executor can reach; it is never invented here.
+    Taken from the running context or from `spark.checkpoint.dir`. On a
+    cluster the folder must be on storage every executor can reach, and an
+    unset setting is an error; only a local session gets a new folder of
+    its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -19,10 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder) before running jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an object-store or HDFS folder) before running jobs"
+            )
+        # A local session runs on one machine, so a folder of its own there is shared by all its tasks.
+        configured = tempfile.mkdtemp(prefix="strataforge-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
