@@ -51,10 +51,27 @@ def usable_registry_rows(
 
 
 def build_identities(registries: Mapping[str, DataFrame], since=presets.DEFAULT_SINCE) -> DataFrame:
-    """One row per number: `(msisdn, nik, brand)` with the smallest valid ID."""
+    """One row per number: `(msisdn, nik, brand)` with the smallest valid ID.
+
+    A valid ID is exactly 16 ASCII digits, so as a long it sorts like its
+    text; with the brand as a small integer code the reduction is a
+    fixed-width hash aggregation rather than a sort-based one.
+    """
     rows = usable_registry_rows(registries, since)
-    best = rows.groupBy("msisdn").agg(F.min(F.struct("nik", "brand")).alias("__b"))
-    return best.select("msisdn", F.col("__b.nik").alias("nik"), F.col("__b.brand").alias("brand"))
+    brands = sorted(set(presets.REGISTRY_BRANDS.values()))
+    code = None
+    for i, b in enumerate(brands):
+        code = F.when(F.col("brand") == b, F.lit(i)) if code is None else code.when(F.col("brand") == b, F.lit(i))
+    # The brand code leads, so a number seen under two brands keeps the first
+    # brand in name order and that brand's smallest ID.
+    key = F.lit(10**16).cast("long") * code.cast("long") + F.col("nik").cast("long")
+    best = rows.groupBy("msisdn").agg(F.min(key).alias("__k"))
+    brand = None
+    for i, b in enumerate(brands):
+        cond = F.call_function("div", F.col("__k"), F.lit(10**16)) == i
+        brand = F.when(cond, F.lit(b)) if brand is None else brand.when(cond, F.lit(b))
+    nik = F.lpad(F.pmod(F.col("__k"), F.lit(10**16)).cast("string"), 16, "0")
+    return best.select("msisdn", nik.alias("nik"), brand.alias("brand"))
 
 
 def identity_conflicts(registries: Mapping[str, DataFrame], since=presets.DEFAULT_SINCE) -> DataFrame:
