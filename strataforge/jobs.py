@@ -34,6 +34,7 @@ from strataforge.plans import (
 from strataforge.plans.tables import Tables
 from strataforge.session import cut_lineage, scratch_path
 from strataforge.sources import loaders
+from strataforge.sources.sinks import replace_table
 from strataforge.sources.tables import table_path
 from strataforge.streaming import usage
 
@@ -351,9 +352,9 @@ def prepare_provider_submission(
     gate check fails."""
     sample = _stored_sample(spark, root, target, seed)
     report = cut_lineage(quality.gate(sample, 2 * int(target)))
-    report.write.mode("overwrite").parquet(scratch_path(spark, "qc-gate"))
+    replace_table(report, scratch_path(spark, "qc-gate"))
     prof = distribution_profile(sample, "msisdn", presets.PROFILE_DIMS, presets.PROFILE_NULL_LABELS)
-    prof.write.mode("overwrite").parquet(scratch_path(spark, "sample-profile"))
+    replace_table(prof, scratch_path(spark, "sample-profile"))
     failed = quality.failed_checks(report)
     if failed:
         raise RuntimeError("QC gate failed, nothing exported: " + ", ".join(failed))
@@ -509,9 +510,7 @@ def score_population(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "income-model")
     model.train_income_model(training, DEFAULT_SEED, path)
     scores = model.score_population(path, rows)
-    out = scratch_path(spark, "scores")
-    scores.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return replace_table(scores, scratch_path(spark, "scores"))
 
 
 def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from strataforge import presets
 from strataforge.functions import pct_half_up
 from strataforge.operators.dedupe import pick_per_key
 from strataforge.operators.qc import representativeness
+from strataforge.sources.versioned import committed_versions, read_current, write_version
 
 LABEL_COLUMNS = ("nik", "tax_year", "annual_income_idr", "income_band", "record_id", "received_at")
 
@@ -38,13 +39,14 @@ def merge_labels(batch: DataFrame, current: DataFrame | None = None) -> DataFram
                         ["annual_income_idr", "income_band", "record_id", "received_at"])
 
 
-def merge_into_store(batch: DataFrame, store_path: str, current_path: str | None = None) -> DataFrame:
-    """Merges a delivery into the label table at `current_path` (if any) and
-    writes the merged table to `store_path`, a new folder, returning it."""
+def merge_into_store(batch: DataFrame, store_path: str) -> DataFrame:
+    """Merges a delivery into the label table at `store_path`: the merged
+    table becomes the table's new version (see `sources.versioned`). Merging
+    the same delivery again gives the same table. Returns the table."""
     spark = batch.sparkSession
-    current = spark.read.parquet(current_path) if current_path else None
-    merge_labels(batch, current).write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    current = read_current(spark, store_path) if committed_versions(spark, store_path) else None
+    write_version(merge_labels(batch, current), store_path)
+    return read_current(spark, store_path)
 
 
 def label_corrections(labels: DataFrame) -> DataFrame:

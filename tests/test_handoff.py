@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from strataforge import presets
 from strataforge.plans import handoff
 from strataforge.sources import loaders
+from strataforge.sources.versioned import committed_versions, read_partitions
 
 # Made-up subscriber numbers and salts for the tests.
 KEY = "6281400000001"
@@ -92,12 +93,14 @@ def test_load_registry_days_reload_one_day(spark, workdir, sf_dir):
     )
     good = raw.where(F.col("msisdn").rlike(r"^62[0-9]{8,11}\z"))
     assert n == good.distinct().count()
-    n_quarantined = spark.read.parquet(quarantine).count()
+    n_quarantined = read_partitions(spark, quarantine, ["source", "dt_id"]).count()
     assert n_quarantined == raw.count() - good.count()
     day = first.select("dt_id").orderBy("dt_id").first()[0]
     again = loaders.load_registry_days(spark, src, store, quarantine, days=[day])
     assert again.count() == n
-    assert spark.read.parquet(quarantine).count() == n_quarantined
+    assert read_partitions(spark, quarantine, ["source", "dt_id"]).count() == n_quarantined
+    # Nothing was deleted: the first load's version is still on disk.
+    assert len(committed_versions(spark, store)) == 2
 
 
 def test_loader_rejects_wrong_types(spark, workdir):
