@@ -62,3 +62,24 @@ def test_approx_fences_within_rank_tolerance(t):
         assert _rank_ok(values, r["q1"], 0.25, 0.01) and _rank_ok(values, r["q3"], 0.75, 0.01)
         outside = sum(1 for v in values if v < r["lower"] or v > r["upper"])
         assert r["n_outliers"] == outside
+
+
+def test_sample_from_eligible_universe_has_no_restricted_numbers(t):
+    from strataforge.plans import eligibility, sampling
+
+    u = universe.build_universe(t.registries(), t["profile"], t["ses"], t["tier_lookup"])
+    eligible = eligibility.eligible_universe(u, t["subscriber_status"], t["restricted_list"])
+    sample = sampling.stratified_sample(eligible, "law-seed", 100)
+    assert eligibility.restricted_in_sample(sample, t["restricted_list"]).count() == 0
+    assert eligibility.restricted_in_sample(u, t["restricted_list"]).count() > 0
+
+
+def test_library_never_overwrites_paths():
+    import pathlib
+
+    import strataforge
+
+    root = pathlib.Path(strataforge.__file__).parent
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        assert 'mode("overwrite")' not in text and ".overwrite()" not in text, path
