@@ -47,3 +47,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as a Parquet table on the shared storage and return
+    the table.
+
+    Like `cut_lineage` it survives executor loss, and later readers fetch
+    only the columns that they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
