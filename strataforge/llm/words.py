@@ -7,7 +7,7 @@ word becomes one 64-bit hash, computed for a whole slice of texts at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterable[pa.RecordBatch]:
     """Cut batches so that the texts of each slice hold at most `max_bytes`
     (or are a single longer text), which bounds the memory of a task."""
     for batch in batches:
@@ -72,6 +72,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
             start = stop
 
 
+def by_slice(score: Callable[[pa.Array], np.ndarray]) -> Callable[[pa.Array], pa.Array]:
+    """A function of a text column, applied slice by slice."""
+
+    def scored(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [score(part.column("text")) for part in slices([batch], "text")]
+        return pa.array(np.concatenate([np.empty(0), *parts]), pa.float64())
+
+    return scored
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row and each text's first byte
     (with the total at the end). A null is an empty text."""
