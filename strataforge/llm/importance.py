@@ -7,7 +7,9 @@ top-k then draws documents without replacement in proportion to their weights.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataforge.llm.words import SPACED, by_slice, constants, mix, slices, word_hashes
+from strataforge.operators.ranks import exact_percentiles
+from strataforge.session import store
 
 BUCKETS = 1 << 16
 #: Prior count of every bucket, as a share of the mean count.
 SMOOTHING = 0.1
+PRIOR = 20
+#: How many times a weight counts against the noise of the draw.
+SHARPNESS = 200.0
 
 
 def ngram_counts(texts: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -38,23 +45,70 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratio: np.ndarray, text_col: str = "text", weight_col: str = "log_weight") -> DataFrame:
-    """Add each row's log importance weight: the sum over the words and word
-    pairs of its whole text. A text without words has weight 0. A
+    """Add each row's log importance weight per word or word pair, from its
+    whole text. A text counts as `PRIOR` neutral words longer than it is, so a
+    short one needs more to stand out; one without words has weight 0. A
     column named `weight_col` is replaced."""
     ratio = ratio.astype(np.float32)
 
     def weigh(texts: pa.Array) -> np.ndarray:
         buckets, first = _buckets(texts)
         sums = np.concatenate(([0.0], np.cumsum(ratio[buckets], dtype=np.float64)))
-        return sums[first[1:]] - sums[first[:-1]]
+        return (sums[first[1:]] - sums[first[:-1]]) / (np.diff(first) + PRIOR)
 
     return docs.withColumn(weight_col, F.arrow_udf(by_slice(weigh), "double")(F.col(text_col)))
 
 
-def gumbel(key: Column, seed: int) -> Column:
-    """Standard Gumbel noise from a hash of the key, so that a rerun draws the same."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    return -F.log(-F.log(uniform))
+def draw_key(weight: Column, id_: Column, seed: int = 0) -> Column:
+    """The log weight plus standard Gumbel noise. The k rows with the largest
+    keys are a weighted draw without replacement. The noise is a hash of the
+    id, so a rerun draws the same."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
+    return SHARPNESS * weight - F.log(-F.log(uniform))
+
+
+def draw_threshold(keys: DataFrame, k: int, key_col: str = "key") -> float:
+    """A key that the k largest keys reach, and no others but ties with them.
+    With k beyond the table, every key does."""
+    n = keys.count()
+    if k >= n:
+        return -math.inf
+    if k <= 0:
+        return math.inf
+    # Half-way between the smallest key that is drawn and the largest that isn't.
+    return exact_percentiles(keys, key_col, [(n - k - 0.5) / (n - 1)]).first()["percentiles"][0]
+
+
+@dataclass
+class Resampler:
+    """A fitted draw: which documents resemble the target enough."""
+
+    ratio: np.ndarray
+    threshold: float
+
+    def judge(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Add log_weight and selected to every row."""
+        weighed = log_weights(docs, self.ratio, text_col)
+        return weighed.withColumn("selected", draw_key(F.col("log_weight"), F.col(id_col)) >= self.threshold)
+
+
+def fit_resampler(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lost: float = 0.005) -> Resampler:
+    """Fit both models and the size of the draw.
+
+    The target model counts three quarters of the documents in `target_ids`,
+    the raw model all documents. The draw is as large as the number of
+    documents whose weight reaches all but the share `lost` of the other
+    quarter. Without target documents everything is drawn.
+    """
+    ids = target_ids.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(4)))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    target = ngram_counts(texts.join(ids.where("fold > 0"), "id"))
+    ratio = log_ratio(target, ngram_counts(texts))
+    weights = store(log_weights(texts, ratio).select("id", "log_weight", draw_key(F.col("log_weight"), F.col("id")).alias("key")), "importance-weights")
+    floor = weights.join(ids.where("fold = 0"), "id").agg(F.percentile_approx("log_weight", lost, 10_000)).first()[0]
+    if floor is None or not target.any():
+        return Resampler(ratio, -math.inf)
+    return Resampler(ratio, draw_threshold(weights, weights.where(F.col("log_weight") >= floor).count()))
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
