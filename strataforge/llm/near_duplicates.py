@@ -22,15 +22,19 @@ from strataforge.session import store
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-#: A signature has 30 MinHash values of 16 bits, cut into 6 chunks of 5.
+#: A signature has 30 MinHash values of 15 bits, cut into 6 chunks of 5.
 VALUES = 30
 CHUNK = 5
 #: Errors allowed in a chunk. Signatures that differ in at most 17 values have a chunk with at most 2 errors
 #: (6 chunks with 3 errors or more would be 18), so the join finds every such pair.
 CHUNK_ERRORS = 2
-MAX_DISTANCE = VALUES // CHUNK * (CHUNK_ERRORS + 1) - 1
+#: Only pairs within this distance are compared on their full sets.
+MAX_DISTANCE = 15
+#: Members that all others with the same key are compared with first, besides the best connected one.
+HUBS = 8
 
-_LANES = 4
+#: Values in one number of the stored signature, 16 bits apart.
+_LANES = 3
 _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, signature array<long>"
 
 
@@ -46,9 +50,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are ignored; an empty table gives an empty one.
 
     Two documents at the threshold itself share enough signature values to be
-    compared with a probability above 0.9998, more similar ones almost surely.
-    Copies are one class from the start, groups of near copies meet at their
-    smallest member first, and only documents that are still in different
+    compared with a probability above 0.999, more similar ones almost surely.
+    Copies are one class from the start, groups of near copies meet at a few of
+    their members first, and only documents that are still in different
     groups are compared with each other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -63,10 +67,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         texts.join(shared.select("id").distinct(), "id").mapInArrow(_shingles, "id long, shingles binary"), "shingle-sets"
     )
 
-    near = connected_components(_confirmed(_hub_pairs(shared, classes), sets))
-    far = connected_components(_between_groups(_confirmed(_open_pairs(shared, near, classes), sets), near))
+    named = classes.select("set_a", "set_b", "id", F.col("id").alias("component_id"))
+    named = store(_relabel(named, connected_components(_confirmed(_hub_pairs(shared, classes), sets))), "shingle-groups")
+    links = _confirmed(_open_pairs(shared, named, classes), sets)
+    named = _relabel(named, connected_components(_between_groups(links, named))).drop("id")
 
-    named = _relabel(_relabel(classes.select("set_a", "set_b", F.col("id").alias("component_id")), near), far)
     member = signed.join(named, ["set_a", "set_b"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return member.select(
@@ -88,7 +93,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests[i, filled] = np.add.reduceat(mix(shingles ^ constants(2, 23)[i]), at)
             for i in range(VALUES):
                 low = np.minimum.reduceat((shingles ^ salts[i]) * factors[i], at)
-                signature[filled, i // _LANES] |= (mix(low) & np.uint64(0xFFFF)) << np.uint64(16 * (i % _LANES))
+                signature[filled, i // _LANES] |= (mix(low) & np.uint64(0x7FFF)) << np.uint64(16 * (i % _LANES))
         rows = pa.ListArray.from_arrays(
             np.arange(part.num_rows + 1, dtype=np.int32) * signature.shape[1], pa.array(signature.view(np.int64).ravel())
         )
@@ -118,27 +123,28 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
-def _value(i: int) -> Column:
-    return F.shiftrightunsigned(F.col("signature")[i // _LANES], 16 * (i % _LANES)).bitwiseAND(F.lit(0xFFFF).cast("long"))
-
-
 def _shared_keys(classes: DataFrame) -> DataFrame:
-    """Columns key, id, hub for every index key that several classes have; hub
-    is the smallest of them.
+    """Columns key, id, n for every index key that several (n) classes have.
 
     A key is a chunk of the signature without the values that may be wrong:
     one key for each way to leave `CHUNK_ERRORS` values out.
     """
-    keys = []
-    for chunk in range(0, VALUES, CHUNK):
-        for kept in combinations(range(chunk, chunk + CHUNK), CHUNK - CHUNK_ERRORS):
-            key = F.lit(len(keys)).cast("long")
-            for i in kept:
-                key = F.shiftleft(key, 16).bitwiseOR(_value(i))
-            keys.append(key)
-    keyed = classes.select("id", F.explode(F.array(*keys)).alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return keyed.join(hubs, "key")
+    keyed = classes.select("id", "signature").mapInArrow(_keys, "id long, key long")
+    return keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = batch.column("signature").flatten().to_numpy().reshape(batch.num_rows, -(-VALUES // _LANES))
+        values = [packed[:, i // _LANES] >> (16 * (i % _LANES)) & 0x7FFF for i in range(VALUES)]
+        number = 0
+        for chunk in range(0, VALUES, CHUNK):
+            for kept in combinations(range(chunk, chunk + CHUNK), CHUNK - CHUNK_ERRORS):
+                key = np.full(batch.num_rows, number, np.int64)
+                for i in kept:
+                    key = key << 16 | values[i]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(key)], ["id", "key"])
+                number += 1
 
 
 def _close(a: str, b: str) -> Column:
@@ -146,33 +152,47 @@ def _close(a: str, b: str) -> Column:
     sizes of the sets allow the similarity."""
     wrong = F.lit(0)
     for i in range(-(-VALUES // _LANES)):
-        x = F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])
-        for shift in (8, 4, 2, 1):  # bit 0 of each 16-bit value becomes 1 if any of its bits is
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        wrong += F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001).cast("long")))
+        differ = F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])
+        # The sum carries into the 16th bit of a value just if the value isn't 0.
+        wrong += F.bit_count((differ + F.lit(0x7FFF7FFF7FFF).cast("long")).bitwiseAND(F.lit(0x800080008000).cast("long")))
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
     return (wrong <= MAX_DISTANCE) & (small * 100 >= large * MIN_PERCENT)
 
 
 def _hub_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each class with the smallest hub of its keys that is close to it."""
-    pairs = shared.where("id != hub").select("id", "hub").distinct()
+    """Close pairs of each class and the hubs of its keys.
+
+    The first hub of a key is the member that shares most keys with others,
+    such as the original among its edited copies. `HUBS` more are the first
+    members in different orders, the same ones for most keys of a group.
+    """
+    degree = shared.groupBy("id").agg(F.sum("n").alias("degree"))
+    orders = [F.min_by("id", F.xxhash64("id", F.lit(i))) for i in range(HUBS)]
+    hubs = shared.join(degree, "id").groupBy("key").agg(
+        F.array_distinct(F.array(F.max_by("id", F.struct("degree", -F.col("id"))), *orders)).alias("hubs"))
+    pairs = (
+        shared.select("key", "id").join(hubs, "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    )
     return (
-        pairs.join(classes.alias("x"), F.col("x.id") == pairs["id"]).join(classes.alias("y"), F.col("y.id") == pairs["hub"])
-        .where(_close("x", "y")).groupBy(F.col("x.id").alias("a")).agg(F.min("y.id").alias("b"))
+        pairs.join(classes.alias("x"), F.col("x.id") == pairs["a"]).join(classes.alias("y"), F.col("y.id") == pairs["b"])
+        .where(_close("x", "y")).select("a", "b")
     )
 
 
-def _open_pairs(shared: DataFrame, near: DataFrame, classes: DataFrame) -> DataFrame:
+def _open_pairs(shared: DataFrame, named: DataFrame, classes: DataFrame) -> DataFrame:
     """Close pairs of classes that share a key but no group yet.
 
     Of each key, only members outside its largest group are compared with the
     other groups, so a large group of near copies costs nothing more.
     """
-    member = _relabel(shared.select("key", "id", F.col("id").alias("component_id")), near)
-    groups = member.groupBy("key", "component_id").agg(F.count("*").alias("n"))
-    main = groups.groupBy("key").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("main"), F.count("*").alias("groups"))
-    member = member.join(main.where("groups > 1").drop("groups"), "key").join(classes.select("id", "n_shingles", "signature"), "id")
+    member = shared.select("key", "id").join(named.select("id", "component_id"), "id")
+    groups = member.groupBy("key", "component_id").agg(F.count("*").alias("size"))
+    main = groups.groupBy("key").agg(F.max_by("component_id", F.struct("size", "component_id")).alias("main"), F.count("*").alias("groups"))
+    member = (
+        member.join(main.where("groups > 1").drop("groups"), "key")
+        .join(classes.select("id", "n_shingles", "signature"), "id")
+    )
     x, y = member.where("component_id != main").alias("x"), member.alias("y")
     return (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component_id") != F.col("y.component_id"))
@@ -202,11 +222,10 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _between_groups(links: DataFrame, near: DataFrame) -> DataFrame:
+def _between_groups(links: DataFrame, named: DataFrame) -> DataFrame:
     """Links between documents as links between the groups found so far."""
     for side in ("a", "b"):
-        named = near.select(F.col("node").alias(side), "component")
-        links = links.join(named, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+        links = links.join(named.select(F.col("id").alias(side), "component_id"), side).drop(side).withColumnRenamed("component_id", side)
     return links
 
 
