@@ -18,10 +18,13 @@ def sha256_hex(c: Column) -> Column:
     return F.sha2(c.cast("string"), 256)
 
 
-def salted_sha256(key: str | Column, salt: str, sep: str = SEP) -> Column:
-    """Lowercase hex SHA-256 of `key || sep || salt`; NULL key gives NULL."""
+def salted_sha256(key: str | Column, salt: Column, sep: str = SEP) -> Column:
+    """Lowercase hex SHA-256 of `key || sep || salt`; NULL key gives NULL.
+
+    The salt is a column, since a literal would show up in plans and logs.
+    """
     key = F.col(key) if isinstance(key, str) else key
-    return F.sha2(F.concat(key.cast("string"), F.lit(sep + salt)), 256)
+    return F.sha2(F.concat(key.cast("string"), F.lit(sep), salt), 256)
 
 
 def rank_hash(key: str | Column, seed: str, sep: str = SEP) -> Column:

@@ -44,10 +44,10 @@ DEFAULT_SEED = presets.DEFAULT_SEED
 SIMPLE_SAMPLE_N = presets.DEFAULT_SIMPLE_SAMPLE_N
 TOP_UP_PER_BRAND = 5_000
 OVERSAMPLE_RATE_BP = 4_000
-SUBMISSION_TARGET = 200
+SUBMISSION_TARGET = presets.DEFAULT_TARGET_PER_BRAND
 REDRAW_ATTEMPTS = 3
 CUSTOM_DIMS = ("province", "age_bin")
-SALT_CONF = "spark.strataforge.handoff.salt"
+SALT_CONF = "spark.strataforge.handoff.secret"
 QUARTILE_ACCURACY = 10_000
 
 

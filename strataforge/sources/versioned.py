@@ -18,7 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataforge.operators.joins import join_null_safe
+
 COMMITTED = "_committed"
+COVERED = "_covered"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,14 +42,20 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
 
 
-def write_version(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> str:
-    """Writes `df` as a new version and commits it; returns the version id."""
+def write_version(df: DataFrame, table_path: str, partition_by: Sequence[str] = (), covers: DataFrame | None = None) -> str:
+    """Writes `df` as a new version and commits it; returns the version id.
+
+    A partitioned version records the partitions that it replaces: those of
+    `covers`, which may have no row in `df`, or else those of `df`."""
     spark = df.sparkSession
     version = new_version()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path.rstrip('/')}/version={version}")
+    if partition_by:
+        covered = (df if covers is None else covers).select(*partition_by).distinct().withColumn("version", F.lit(version))
+        covered.write.parquet(f"{table_path.rstrip('/')}/{COVERED}/{version}")
     fs, marker = _fs(spark, f"{table_path.rstrip('/')}/{COMMITTED}/{version}")
     fs.create(marker, False).close()
     return version
@@ -62,17 +71,13 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
 
 def read_partitions(spark: SparkSession, table_path: str, partition_cols: Sequence[str]) -> DataFrame:
     """For each partition, the rows of the newest committed version that
-    wrote it. The choice is made over the distinct partition values, a
-    small table, so the data rows are only filtered."""
+    covers it. The choice is made over the recorded partitions, a small table,
+    so the data rows are only filtered."""
     versions = committed_versions(spark, table_path)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_path}")
-    rows = spark.read.option("basePath", table_path).parquet(
-        *[f"{table_path.rstrip('/')}/version={v}" for v in versions]
-    )
-    cols = list(partition_cols)
-    newest = rows.select("version", *cols).distinct().groupBy(*cols).agg(F.max("version").alias("__newest"))
-    from strataforge.operators.joins import broadcast_if_small
-
-    picked = rows.join(broadcast_if_small(newest), cols, "inner").where(F.col("version") == F.col("__newest"))
-    return picked.drop("version", "__newest")
+    root = table_path.rstrip("/")
+    rows = spark.read.option("basePath", table_path).parquet(*[f"{root}/version={v}" for v in versions])
+    covered = spark.read.parquet(*[f"{root}/{COVERED}/{v}" for v in versions])
+    newest = covered.groupBy(*partition_cols).agg(F.max("version").alias("version"))
+    return join_null_safe(rows, newest, ["version", *partition_cols], "left_semi").drop("version")

@@ -1,3 +1,8 @@
+import datetime as dt
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,7 +47,53 @@ def test_bad_salt_refused(spark, salt, workdir):
         handoff.write_pseudonymized_handoff(_sample(spark), salt, workdir + "/h")
 
 
-def test_salt_redacted_from_plan(spark):
+def test_salt_in_no_event_log(workdir):
+    # A session of its own, since the event log can't be switched on later. The salt is made up.
+    script = (
+        "from pyspark.sql import SparkSession\n"
+        "from strataforge.plans import handoff\n"
+        "from tests.test_handoff import _sample\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        f".config('spark.eventLog.enabled', 'true').config('spark.eventLog.compress', 'false').config('spark.eventLog.dir', 'file://{workdir}').getOrCreate()\n"
+        f"rows = handoff.write_pseudonymized_handoff(_sample(spark), 'made-up-salt-4711', '{workdir}/h').collect()\n"
+        "assert len(rows) == 3\n"
+        "spark.stop()\n"
+    )
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[1])
+    logs = [p for p in Path(workdir).rglob("*") if p.is_file() and "/h/" not in str(p)]
+    assert any(b"SparkListenerSQLExecutionStart" in p.read_bytes() for p in logs)
+    assert not any(b"made-up-salt-4711" in p.read_bytes() for p in logs)
+
+
+def test_handoff_stored_in_hash_order(spark, workdir):
+    sample = spark.range(500).select(
+        (F.col("id") + 6281400000000).cast("string").alias("msisdn"), *(F.lit("x").alias(c) for c in presets.UNIVERSE_COLUMNS[1:]))
+    rows = handoff.write_pseudonymized_handoff(sample, "s1", workdir + "/h").select("hash_msisdn").collect()
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+
+
+def test_delivery_keeps_exact_values(spark, workdir):
+    values = [" leading", "trailing ", "", " ", None, 'a "quoted" word', '""', "comma, inside", "line\nbreak", "back\\slash"]
+    rows = [(str(i), *[v] * (len(presets.HANDOFF_COLUMNS) - 1)) for i, v in enumerate(values)]
+    hand = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in presets.HANDOFF_COLUMNS))
+    back = handoff.export_handoff_files(hand, workdir + "/delivery")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_reload_without_valid_rows_empties_the_day(spark, workdir):
+    def deliver(name, rows):
+        spark.createDataFrame(rows, "dt_id date, msisdn string, nik string").write.parquet(f"{workdir}/{name}")
+        return {"registry_a": f"{workdir}/{name}"}
+
+    one, two = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    store, quarantine = workdir + "/s", workdir + "/q"
+    loaders.load_registry_days(spark, deliver("d1", [(one, KEY, "a"), (two, KEY, "b"), (None, KEY, "c")]), store, quarantine)
+    out = loaders.load_registry_days(spark, deliver("d2", [(one, "broken", "a")]), store, quarantine, days=[one])
+    assert sorted((r.nik, r.dt_id) for r in out.collect()) == [("b", two), ("c", None)]
+    assert read_partitions(spark, quarantine, ["source", "dt_id"]).count() == 1
+
+
+def test_salt_not_in_plan(spark):
     df = handoff.pseudonymize(_sample(spark), "very-secret-salt-123", handoff.HANDOFF_KEEP)
     plan = df._jdf.queryExecution().toString()
     assert "very-secret-salt-123" not in plan
