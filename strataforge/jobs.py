@@ -28,6 +28,7 @@ from strataforge.plans import (
     labels,
     model,
     quality,
+    review,
     sampling,
     universe,
 )
@@ -103,6 +104,11 @@ def identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return identities.identity_conflicts(_t(spark, root).registries())
 
 
+def registry_exclusion_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each identity rule drops, per registry."""
+    return identities.exclusions_by_rule(_t(spark, root).registries())
+
+
 def registry_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return identities.registry_daily_counts(_t(spark, root).registries())
 
@@ -293,6 +299,53 @@ def redraw_until_gate_passes(
     return out.select("attempt", "check", "observed", "limit", "passed")
 
 
+# Reviews. Their samples aim at the total that the provider's quota table gives each brand.
+
+REVIEW_SEED, REDRAW_SEED = "seed-1", "seed-2"
+
+
+def _quota_totals(t: Tables) -> dict[str, int]:
+    return {r["brand"]: r["n"] for r in t["provider_quotas"].groupBy("brand").agg(F.sum("quota").alias("n")).collect()}
+
+
+def sample_diff_between_seeds(spark: SparkSession, root: str, old_seed: str = REVIEW_SEED, new_seed: str = REDRAW_SEED) -> DataFrame:
+    """Numbers that enter and leave the sample when it is redrawn."""
+    t = _t(spark, root)
+    target = _quota_totals(t)
+    old, u = _draw(spark, root, target, old_seed)
+    new = replace_table(sampling.stratified_sample(u, new_seed, target), scratch_path(spark, "redrawn-sample"))
+    return review.sample_difference(old, new)
+
+
+def stratum_inclusion_rates(spark: SparkSession, root: str, seed: str = REVIEW_SEED) -> DataFrame:
+    """Sampled against planned share of every stratum."""
+    target = _quota_totals(_t(spark, root))
+    sample, u = _draw(spark, root, target, seed)
+    return review.stratum_inclusion_rates(sample, sampling.allocate_quotas(u, target))
+
+
+def compare_sampling_designs(spark: SparkSession, root: str, seed: str = REVIEW_SEED) -> DataFrame:
+    """The random, stratified and quota designs side by side, at one size."""
+    t = _t(spark, root)
+    target = _quota_totals(t)
+    n = sum(target.values())
+    stratified, u = _draw(spark, root, target, seed)
+    samples = {
+        "random": cut_lineage(sampling.simple_random_sample(u, n, seed)),
+        "stratified": stratified,
+        "quota": cut_lineage(sampling.quota_sample(u, t["provider_quotas"], seed)),
+    }
+    return review.compare_designs(samples, u, t["income_labels"], n)
+
+
+def submission_gate(spark: SparkSession, root: str, seed: str = REVIEW_SEED, max_gap: float = 1.0) -> DataFrame:
+    """Every check that a stored sample must pass before it is submitted."""
+    t = _t(spark, root)
+    target = _quota_totals(t)
+    sample, u = _draw(spark, root, target, seed)
+    return review.submission_gate(sample, u, sampling.allocate_quotas(u, target), t["restricted_list"], sum(target.values()), max_gap)
+
+
 # Eligibility
 
 
@@ -456,6 +509,10 @@ def behaviour_features(spark: SparkSession, root: str) -> DataFrame:
     return features.behaviour_features(t["usage_events"], t["subscriber_status"])
 
 
+def monthly_feature_panel(spark: SparkSession, root: str) -> DataFrame:
+    return features.monthly_feature_panel(_t(spark, root)["usage_events"])
+
+
 def build_training_set(spark: SparkSession, root: str, tax_year: int = presets.DEFAULT_TAX_YEAR) -> DataFrame:
     t = _t(spark, root)
     feats = features.behaviour_features(t["usage_events"], t["subscriber_status"])

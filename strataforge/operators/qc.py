@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strataforge.functions import pct_half_up
 from strataforge.operators.joins import join_null_safe
 from strataforge.operators.profile import distribution_profile
+from strataforge.operators.ranks import exact_percentiles
 
 
 def _stack(one_row: DataFrame, names: Sequence[str], value_col: str, name_col: str = "field") -> DataFrame:
@@ -46,16 +47,10 @@ def format_errors(df: DataFrame, table_name: str, patterns: dict[str, str]) -> D
         aggs.append(F.count(F.col(f)).alias(f"{f}__checked"))
         aggs.append(F.count_if(F.col(f).isNotNull() & ~F.col(f).rlike(pattern)).alias(f"{f}__errors"))
     row = df.agg(*aggs)
-    parts = [
-        row.select(F.lit(table_name).alias("table_name"), F.lit(f).alias("field"),
-                   F.col(f"{f}__checked").cast("long").alias("n_checked"),
-                   F.col(f"{f}__errors").cast("long").alias("n_errors"))
-        for f in patterns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fields = F.array(*(F.struct(
+        F.lit(table_name).alias("table_name"), F.lit(f).alias("field"), F.col(f"{f}__checked").cast("long").alias("n_checked"),
+        F.col(f"{f}__errors").cast("long").alias("n_errors")) for f in patterns))
+    return row.select(F.inline(fields))
 
 
 def strata_fit(sample: DataFrame, plan: DataFrame, strata: Sequence[str], quota_col: str = "quota") -> DataFrame:
@@ -75,10 +70,14 @@ def representativeness(
     """Sample and population shares per value; a value the sample misses but
     the population has is a coverage gap."""
     by = list(by)
-    s = distribution_profile(sample, key, dims, null_labels, by).withColumnsRenamed({"n": "n_sample", "pct": "pct_sample"})
-    p = distribution_profile(population, key, dims, null_labels, by).withColumnsRenamed(
-        {"n": "n_population", "pct": "pct_population"}
-    )
+    return compare_profiles(
+        distribution_profile(sample, key, dims, null_labels, by), distribution_profile(population, key, dims, null_labels, by), by)
+
+
+def compare_profiles(sample: DataFrame, population: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Two distribution profiles side by side, with the gap between their shares."""
+    s = sample.withColumnsRenamed({"n": "n_sample", "pct": "pct_sample"})
+    p = population.withColumnsRenamed({"n": "n_population", "pct": "pct_population"})
     both = join_null_safe(s, p, [*by, "dimension", "value"], "full")
     ns = F.coalesce(F.col("n_sample"), F.lit(0)).cast("long")
     np_ = F.coalesce(F.col("n_population"), F.lit(0)).cast("long")
@@ -96,22 +95,20 @@ def iqr_fences(
 ) -> DataFrame:
     """`(field, n_values, q1, q3, lower, upper, n_outliers)` for one column.
 
-    Exact quartiles use `percentile` (linear interpolation at (n-1)p); its
-    partial buffers hold one entry per distinct value, so for a continuous
-    column at scale pass `accuracy` instead: `percentile_approx` keeps a
-    fixed-size sketch per task and returns a value present in the data with
-    rank error at most n/accuracy. The one-row quartile result is read once
-    and the outliers are counted in a second pass against those fences.
+    Exact quartiles interpolate linearly at (n-1)p. With `accuracy` they come
+    from `percentile_approx` instead, which needs one pass less and returns a
+    value present in the data with rank error at most n/accuracy. The one-row
+    quartile result is read once and the outliers are counted in a further
+    pass against those fences.
     """
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     if accuracy is None:
-        qs = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.75)))
+        found = exact_percentiles(v, "v", [0.25, 0.75])
     else:
-        qs = F.percentile_approx(F.col("v"), [0.25, 0.75], accuracy)
-    row = v.agg(F.count(F.lit(1)).alias("n"), qs.alias("q")).first()
-    n = int(row["n"])
-    q1 = float(row["q"][0]) if n else None
-    q3 = float(row["q"][1]) if n else None
+        found = v.agg(F.count("*").alias("n"), F.percentile_approx("v", [0.25, 0.75], accuracy).alias("percentiles")).where("n > 0")
+    row = found.first()
+    n = row["n"] if row else 0
+    q1, q3 = row["percentiles"] if row else (None, None)
     lower = q1 - k * (q3 - q1) if n else None
     upper = q3 + k * (q3 - q1) if n else None
     if n:

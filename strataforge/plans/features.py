@@ -8,7 +8,7 @@ a tenth of all events does not arrive whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataforge import presets
@@ -30,7 +30,7 @@ def first_arrivals(events: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     return best.select(*[c for c in EVENT_COLUMNS if c in columns or c == "event_id"])
 
 
-def feature_aggregates(events: DataFrame):
+def event_sums() -> list[Column]:
     et = F.col("event_type")
     amount = F.col("amount_idr")
     return [
@@ -40,10 +40,13 @@ def feature_aggregates(events: DataFrame):
         F.coalesce(F.sum(F.when(et.isin(*SPEND_TYPES), amount)), F.lit(0)).cast("long").alias("spend"),
         F.coalesce(F.sum("volume_mb"), F.lit(0.0)).cast("double").alias("data_mb"),
         F.count_if(et == "roaming").alias("roaming_events"),
-        F.count_distinct(F.to_date("event_ts")).alias("active_days"),
     ]
 
 
+def feature_aggregates() -> list[Column]:
+    return [*event_sums(), F.count_distinct(F.to_date("event_ts")).alias("active_days")]
+
+
 def in_window(events: DataFrame, start=presets.DEFAULT_FEATURE_START, end=presets.DEFAULT_FEATURE_END) -> DataFrame:
     ts = F.col("event_ts")
     return events.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
@@ -63,13 +66,34 @@ def behaviour_features(
     active days, and tenure at `end` from the newest status row."""
     needed = ("event_id", "msisdn", "event_ts", "event_type", "amount_idr", "volume_mb")
     clean = in_window(first_arrivals(events, needed), start, end).where(F.col("msisdn").isNotNull())
-    feats = clean.groupBy("msisdn").agg(*feature_aggregates(clean))
+    feats = clean.groupBy("msisdn").agg(*feature_aggregates())
     tenure = newest_status(status).select(
         "msisdn", F.datediff(F.lit(end), F.col("activation_date")).cast("int").alias("tenure_days")
     )
     return feats.join(tenure, "msisdn", "left")
 
 
+def monthly_feature_panel(events: DataFrame, start=presets.DEFAULT_FEATURE_START, end=presets.DEFAULT_FEATURE_END) -> DataFrame:
+    """One row per number and month, from its first month with an event in
+    [start, end) to the last month there, silent months included:
+    the sums of `behaviour_features`, the largest bundle price and the change
+    in spend since the month before."""
+    needed = ("event_id", "msisdn", "event_ts", "event_type", "amount_idr", "volume_mb")
+    clean = in_window(first_arrivals(events, needed), start, end).where(F.col("msisdn").isNotNull())
+    bundle = F.when((F.col("event_type") == "bundle") & (F.col("amount_idr") >= 0), F.col("amount_idr"))
+    months = clean.groupBy("msisdn", F.trunc(F.to_date("event_ts"), "month").alias("_busy")).agg(*event_sums(), F.max(bundle).alias("top_bundle"))
+
+    # A busy month also stands for the silent ones up to the next busy month.
+    number = Window.partitionBy("msisdn")
+    last = F.trunc(F.date_sub(F.lit(end), 1), "month")
+    until = F.coalesce(F.add_months(F.lead("_busy").over(number.orderBy("_busy")), -1), last)
+    rows = months.withColumn("_until", until).withColumn("month", F.explode(F.sequence("_busy", "_until", F.expr("INTERVAL 1 MONTH"))))
+    busy = F.col("month") == F.col("_busy")
+    sums = [c for c in FEATURE_COLUMNS if c != "active_days"]
+    rows = rows.select("msisdn", "month", *(F.when(busy, F.col(c)).otherwise(0).alias(c) for c in sums), F.when(busy, F.col("top_bundle")).alias("top_bundle"))
+    return rows.withColumn("spend_change", F.col("spend") - F.lag("spend").over(number.orderBy("month")))
+
+
 def late_arrival_report(events: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per event date: events, those arriving more than `late_after_hours`
     after the event, and the largest delay in hours."""
@@ -137,6 +161,22 @@ SELECT g.*, CAST(DATE '{presets.DEFAULT_FEATURE_END.isoformat()}' - st.activatio
 FROM g LEFT JOIN st ON st.msisdn = g.msisdn
 """
 
+MONTHLY_FEATURE_PANEL_SQL = f"""
+WITH e AS (SELECT *, CAST(date_trunc('month', event_ts) AS DATE) AS m FROM ({FIRST_ARRIVALS_SQL}) f
+           WHERE msisdn IS NOT NULL AND event_ts >= TIMESTAMP '{presets.DEFAULT_FEATURE_START.isoformat()}'
+             AND event_ts < TIMESTAMP '{presets.DEFAULT_FEATURE_END.isoformat()}'),
+months AS (SELECT CAST(unnest(generate_series(TIMESTAMP '{presets.DEFAULT_FEATURE_START.isoformat()}',
+             TIMESTAMP '{presets.DEFAULT_FEATURE_END.isoformat()}' - INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS month),
+spine AS (SELECT msisdn, month FROM (SELECT msisdn, min(m) AS first FROM e GROUP BY msisdn) JOIN months ON month >= first),
+g AS (SELECT s.msisdn, s.month, count(event_id) AS n_events, count(*) FILTER (WHERE event_type = 'topup') AS topup_count,
+             CAST(coalesce(sum(amount_idr) FILTER (WHERE event_type = 'topup'), 0) AS BIGINT) AS topup_amount,
+             CAST(coalesce(sum(amount_idr) FILTER (WHERE event_type IN ('bundle', 'voice', 'sms', 'roaming')), 0) AS BIGINT) AS spend,
+             coalesce(sum(volume_mb), 0.0) AS data_mb, count(*) FILTER (WHERE event_type = 'roaming') AS roaming_events,
+             max(amount_idr) FILTER (WHERE event_type = 'bundle' AND amount_idr >= 0) AS top_bundle
+      FROM spine s LEFT JOIN e ON e.msisdn = s.msisdn AND e.m = s.month GROUP BY ALL)
+SELECT *, spend - lag(spend) OVER (PARTITION BY msisdn ORDER BY month) AS spend_change FROM g
+"""
+
 LATE_ARRIVAL_REPORT_SQL = f"""
 SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS n_events,
        count(*) FILTER (WHERE ingested_at - event_ts > INTERVAL 24 HOUR) AS n_late,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,39 @@ def usable_registry_rows(
     return out
 
 
+def exclusions_by_rule(
+    registries: Mapping[str, DataFrame],
+    since=presets.DEFAULT_SINCE,
+    registry_brands: Mapping[str, str] = presets.REGISTRY_BRANDS,
+    prefixes: Mapping[str, tuple[str, ...]] = presets.BRAND_PREFIXES,
+) -> DataFrame:
+    """Per registry and identity rule, in the order in which they apply: rows
+    that this rule drops first (`n_dropped`), rows that break it whatever the
+    others say (`n_failing`) and rows left after it. Each registry is read once."""
+    parts = []
+    for name, df in registries.items():
+        brand = registry_brands[name]
+        has_id = F.col("nik").isNotNull()
+        # Each rule with the rows that it can judge.
+        rules = {
+            "date": (F.col("dt_id") >= F.lit(since), F.lit(True)),
+            "prefix": (has_any_prefix("msisdn", prefixes[brand]), F.lit(True)),
+            "nik_present": (has_id, F.lit(True)),
+            "nik_shape": (is_valid_nik("nik"), has_id),
+        }
+        passed, counts, rows = F.lit(True), [F.count("*").alias("left_0")], []
+        for step, (rule, (holds, judged)) in enumerate(rules.items(), 1):
+            holds = F.coalesce(holds, F.lit(False))
+            passed = passed & holds
+            counts += [F.count_if(passed).alias(f"left_{step}"), F.count_if(judged & ~holds).alias(f"failing_{step}")]
+            rows.append(F.struct(
+                F.lit(brand).alias("brand"), F.lit(step).alias("step"), F.lit(rule).alias("rule"),
+                (F.col(f"left_{step - 1}") - F.col(f"left_{step}")).alias("n_dropped"),
+                F.col(f"failing_{step}").alias("n_failing"), F.col(f"left_{step}").alias("n_remaining")))
+        parts.append(df.agg(*counts).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_identities(registries: Mapping[str, DataFrame], since=presets.DEFAULT_SINCE) -> DataFrame:
     """One row per number: `(msisdn, nik, brand)` with the smallest valid ID.
 
