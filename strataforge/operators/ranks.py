@@ -30,6 +30,8 @@ def exact_percentiles(df: DataFrame, value_col: str, shares: Sequence[float], by
         return F.when(F.count("*") < 20 * ACCURACY, F.array_repeat(end, len(shares))).otherwise(bounds)
 
     groups = rows.groupBy("g").agg(F.count("*").alias("n"), near(-margin, F.min("v")).alias("low"), near(margin, F.max("v")).alias("high"))
+    if not by:
+        groups = F.broadcast(groups)  # one row
     place = F.explode(F.filter(F.array(*(
         F.when(F.col("v") <= F.get("high", F.lit(i)), F.struct(F.lit(i).alias("i"), F.when(F.col("v") >= F.get("low", F.lit(i)), F.col("v")).alias("v")))
         for i in range(len(shares)))), lambda x: x.isNotNull()))
