@@ -9,6 +9,7 @@ text. Parts that are marked as something else, such as menus, are left out.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -39,6 +40,13 @@ MIN_SHARE = 0.8
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACES = re.compile(r"\s+")
+#: Elements that the start of another one ends, as their own end tags may be left out. A block also ends an open p.
+_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+_ENDED_BY |= dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", "tr"))
+#: Elements that a missing end tag of a p, and the end tags of list items, cells and others, don't reach out of.
+_KEEP_P = ("td", "th", "button", "object", "select", "template", "noscript", "svg", "math", "canvas", "audio", "video")
+_BOUNDS = dict.fromkeys(("td", "th", "tr", "tbody", "thead", "tfoot"), ("table",)) | {"table": ()}
+_BOUNDS |= dict.fromkeys(("li", "dt", "dd"), ("ul", "ol", "menu", "dl", "section", "article", "td", "th"))
 
 
 def main_text(html: Column) -> Column:
@@ -110,6 +118,7 @@ class _Lines(HTMLParser):
         self.parents: list[tuple[int, ...]] = [(0,)]
         self.path = (0,)
         self.open: list[tuple[str, tuple[int, ...], bool]] = []  # element, path outside it, whether text was dropped there
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the elements of a name are in `open`
         self.dropping = False
         self.text: list[str] = []
         self.tags = 0
@@ -120,10 +129,16 @@ class _Lines(HTMLParser):
             self.end_line()
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
-        if tag in _VOID or not (tag in SECTIONS or tag in DROPPED or tag == "header" or attrs and not self.dropping and self._marked(tag, attrs)):
-            if tag not in _VOID and self.open and self.open[-1][0] == tag:
-                self.open.append((tag, self.path, self.dropping))
+        if tag in BLOCKS and tag != "option":
+            self._end(("p",), _KEEP_P)
+        if tag in _ENDED_BY:
+            self._end(_ENDED_BY[tag], _BOUNDS[tag])
+        if tag in _VOID:
             return
+        # Inline elements matter only if they are marked, or to tell the end tags of a marked one and of those in it apart.
+        if not (tag in BLOCKS or tag in SECTIONS or tag in DROPPED or self.places[tag] or attrs and not self.dropping and self._marked(tag, attrs)):
+            return
+        self.places[tag].append(len(self.open))
         self.open.append((tag, self.path, self.dropping))
         if not self.dropping:
             inside = any(self.sections[i] in ("article", "main") for i in self.path)
@@ -137,11 +152,20 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                _, self.path, self.dropping = self.open[i]
-                del self.open[i:]
-                break
+        self._end((tag,), _BOUNDS.get(tag, ("td", "th")))
+
+    def _end(self, tags: tuple[str, ...], bounds: tuple[str, ...]) -> None:
+        """End the outermost of these elements, and all in it, that is open
+        inside the innermost of `bounds`."""
+        if not any(self.places[tag] for tag in tags):
+            return
+        bound = max((self.places[tag][-1] for tag in bounds if tag not in tags and self.places[tag]), default=-1)
+        place = min((self.places[tag][-1] for tag in tags if self.places[tag] and self.places[tag][-1] > bound), default=None)
+        if place is not None:
+            _, self.path, self.dropping = self.open[place]
+            for tag, *_ in self.open[place:]:
+                self.places[tag].pop()
+            del self.open[place:]
 
     def handle_data(self, data: str) -> None:
         if not self.dropping:

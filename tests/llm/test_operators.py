@@ -168,6 +168,21 @@ def test_main_text():
     assert main_text.extract_text("<nav>only a menu</nav>") == ""
 
 
+def test_main_text_with_omitted_end_tags():
+    story = "A long sentence with many words that tells about things. " * 4
+    lines = [f"{i} {story}".strip() for i in range(3)]
+    for page in (
+        "<div><p class=ad>Buy<p>{}<p>{}<p>{}</div>",
+        "<div><p class=ad>Buy<h2>{}</h2><p>{}<p>{}</div>",
+        "<ul><li class=ad>Buy<ul><li>now</ul><li>{}<li>{}<li>{}</ul>",
+        "<dl><dt class=ad>Buy<dd>{}<dt>{}<dd>{}</dl>",
+        "<table><tr class=ad><td>Buy<tr><td>{}<tr><td class=ad>Buy<td>{}<tr><td>{}</table>",
+        "<div><p>{}<p>{}<p>{} <button><div>Buy</div>now</button></div>",
+        "<div><div>{}<button>Buy</div><p>{}<p>{}</div>",
+    ):
+        assert main_text.extract_text(f"<article>{page.format(*lines)}</article>").split("\n") == lines, page
+
+
 def test_url_verdicts(spark):
     model = url_filter.fit_url_filter(url_filter.starting_labels(spark))
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow")]
