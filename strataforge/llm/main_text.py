@@ -3,13 +3,15 @@
 A streaming parser turns a page into lines (one per block of text) with the
 number of tags around them. Lines with much text per tag, after smoothing over
 their neighbours, mark the content; the page section that holds them gives the
-text. Parts that are marked as something else, such as menus, are left out.
+text. Parts that are marked as something else, such as menus, are left out
+unless they hold the content.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,12 +29,15 @@ SECTIONS = frozenset("html body main article section div table tbody td center".
 #: Elements that never hold it.
 DROPPED = frozenset("""head script style noscript template nav aside footer form menu iframe object svg math canvas audio video
 select button textarea dialog""".split())
-#: Words in a class, id or role that mark other parts of a page.
+#: Words in a class, id or role that hint at other parts of a page.
 MARKS = frozenset("""ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner
 nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar sidebars rail complementary widget widgets
 footer foot colophon contentinfo masthead header topbar cookie cookies consent gdpr notice notices alert popup modal overlay
 comment comments disqus respond reply replies share sharing social related recommended newsletter subscribe signup login
 search""".split())
+#: Words beside them that only speak of layout: "sidebar-left" is as sure a mark as "sidebar", "has-sidebar" is not.
+LAYOUT = frozenset("""area bar block body bottom box button buttons col column container fixed global group holder inner item items left
+link links list main outer panel posts articles right row section site slot thread top unit wrap wrapper""".split())
 #: Smoothing over neighbouring lines, in lines.
 SIGMA = 1.0
 #: A section holds the content if it has this share of the dense text.
@@ -40,6 +45,8 @@ MIN_SHARE = 0.8
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACES = re.compile(r"\s+")
+#: Elements whose own names mark nothing.
+_UNMARKED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: Elements that the start of another one ends, as their own end tags may be left out. A block also ends an open p.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 _ENDED_BY |= dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", "tr"))
@@ -53,8 +60,10 @@ def main_text(html: Column) -> Column:
     """The main text of a page: its blocks in page order, one per line, with
     character references decoded and white space in a block as one space.
 
-    Nothing inside the chosen section is cut or dropped but the parts named in
-    `DROPPED` and `MARKS`. A null page, or one without text, gives an empty
+    Nothing inside the chosen section is cut or dropped but hidden parts, those
+    named in `DROPPED` and those marked by `MARKS`. A marked part stays if it
+    holds an article, the main element or most of the dense text, and if the
+    mark is only part of a name, also with any dense text or the title. A null page, or one without text, gives an empty
     string. Broken markup is read as far as it goes.
     """
 
@@ -70,21 +79,22 @@ def extract_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = _without_marked(page) if page.sure else [line[:3] for line in page.lines]
+    if not lines:
         return ""
-    dense = _dense(np.array([len(text) for text, *_ in page.lines], float), np.array([tags for _, tags, *_ in page.lines], float))
+    dense = _dense(lines)
     weight: dict[int, int] = {}
-    for (text, _, path), chosen in zip(page.lines, dense):
+    for (text, _, path), chosen in zip(lines, dense):
         if chosen:
             for section in path:
                 weight[section] = weight.get(section, 0) + len(text)
-    total = sum(len(text) for (text, *_), chosen in zip(page.lines, dense) if chosen)
+    total = sum(len(text) for (text, *_), chosen in zip(lines, dense) if chosen)
     # The innermost section with most of the dense text; an article is not divided further.
     section, name = 0, "html"
     for number, kind in enumerate(page.sections):
         if number and name not in ("article", "main") and weight.get(number, 0) >= MIN_SHARE * total and section in page.parents[number]:
             section, name = number, kind
-    lines = [(text, chosen) for (text, _, path), chosen in zip(page.lines, dense) if section in path]
+    lines = [(text, chosen) for (text, _, path), chosen in zip(lines, dense) if section in path]
     if name in ("html", "body"):
         # No section of its own: the text runs from the first dense line to the last.
         marked = [i for i, (_, chosen) in enumerate(lines) if chosen]
@@ -92,13 +102,41 @@ def extract_text(html: str) -> str:
     return "\n".join(text for text, _ in lines)
 
 
-def _dense(chars: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Whether each line belongs to the denser of two clusters of smoothed
-    text-to-tag ratios."""
+def _without_marked(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines without the marked parts whose text density doesn't speak
+    against the mark."""
+    weight = [0] * len(page.sure)
+    total = 0
+    for (text, _, _, pieces), chosen in zip(page.lines, _dense(page.lines, smoothed=False) if page.lines else ()):
+        if chosen:
+            total += len(text)
+            for piece, marks in pieces:
+                for part in marks:
+                    weight[part] += len(_clean(piece))
+    dropped = {i for i, sure in enumerate(page.sure) if i not in page.content and 2 * weight[i] <= total and (sure or not weight[i])}
+    lines, before = [], 0
+    for text, tags, path, pieces in page.lines:
+        before += tags
+        if any(marks for _, marks in pieces):
+            text = _clean("".join(piece for piece, marks in pieces if dropped.isdisjoint(marks)))
+        if text:
+            lines.append((text, before, path))
+            before = 0
+    return lines
+
+
+def _clean(text: str) -> str:
+    return _SPACES.sub(" ", text).strip()
+
+
+def _dense(lines: list[tuple], smoothed: bool = True) -> np.ndarray:
+    """Whether each line belongs to the denser of two clusters of text-to-tag
+    ratios, smoothed over neighbouring lines or each line's own."""
+    chars, tags = (np.array(x, float) for x in zip(*((len(text), tags) for text, tags, *_ in lines)))
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     ratio = np.log1p(chars / np.maximum(tags, 1))
-    smooth = np.convolve(ratio, kernel, "full")[3:-3] / np.convolve(np.ones(len(ratio)), kernel, "full")[3:-3]
+    smooth = np.convolve(ratio, kernel, "full")[3:-3] / np.convolve(np.ones(len(ratio)), kernel, "full")[3:-3] if smoothed else ratio
     cut = (smooth.min() + smooth.max()) / 2
     for _ in range(10):
         low, high = smooth[smooth < cut], smooth[smooth >= cut]
@@ -108,19 +146,32 @@ def _dense(chars: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= min(cut, smooth.max())
 
 
+@lru_cache(1 << 12)
+def _mark(names: str) -> int:
+    """2 if one of the names is a mark, 1 if a mark is only part of one."""
+    words = [set(re.findall("[a-z]+", name)) for name in names.lower().split()]
+    return max((2 if w <= MARKS | LAYOUT else 1 for w in words if not MARKS.isdisjoint(w)), default=0)
+
+
 class _Lines(HTMLParser):
-    """Collects lines of text: text, tags in and before it, enclosing sections."""
+    """Collects lines of text: text, tags in and before it, enclosing sections,
+    and its pieces with the marked parts around each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], list[tuple[str, tuple[int, ...]]]]] = []
         self.sections = ["html"]
         self.parents: list[tuple[int, ...]] = [(0,)]
         self.path = (0,)
-        self.open: list[tuple[str, tuple[int, ...], bool]] = []  # element, path outside it, whether text was dropped there
+        self.sure: list[bool] = []  # of each marked part, whether a whole name marks it
+        self.content: set[int] = set()  # marked parts that hold content for certain
+        self.marks: tuple[int, ...] = ()
+        # Element, and outside it: path, marked parts, whether text was dropped.
+        self.open: list[tuple[str, tuple[int, ...], tuple[int, ...], bool]] = []
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the elements of a name are in `open`
         self.dropping = False
         self.text: list[str] = []
+        self.pieces: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -135,18 +186,30 @@ class _Lines(HTMLParser):
             self._end(_ENDED_BY[tag], _BOUNDS[tag])
         if tag in _VOID:
             return
+        hidden, mark = self._judge(tag, attrs) if attrs and not self.dropping else (False, 0)
         # Inline elements matter only if they are marked, or to tell the end tags of a marked one and of those in it apart.
-        if not (tag in BLOCKS or tag in SECTIONS or tag in DROPPED or self.places[tag] or attrs and not self.dropping and self._marked(tag, attrs)):
+        if not (tag in BLOCKS or tag in SECTIONS or tag in DROPPED or self.places[tag] or hidden or mark):
             return
         self.places[tag].append(len(self.open))
-        self.open.append((tag, self.path, self.dropping))
-        if not self.dropping:
-            inside = any(self.sections[i] in ("article", "main") for i in self.path)
-            self.dropping = tag in DROPPED or tag == "header" and not inside or self._marked(tag, attrs)
-            if tag in SECTIONS and not self.dropping:
-                self.path += (len(self.sections),)
-                self.sections.append(tag)
-                self.parents.append(self.path)
+        self.open.append((tag, self.path, self.marks, self.dropping))
+        if self.dropping:
+            return
+        inside = any(self.sections[i] in ("article", "main") for i in self.path)
+        self.dropping = tag in DROPPED or tag == "header" and not inside or hidden
+        if self.dropping:
+            return
+        if tag == "main" or tag == "article" and mark < 2:  # comments and teasers can be articles too
+            self.content.update(self.marks)
+        elif tag == "h1":
+            self.content.update(part for part in self.marks if not self.sure[part])
+        if mark and tag not in _UNMARKED:
+            self._end_piece()
+            self.marks += (len(self.sure),)
+            self.sure.append(mark == 2)
+        if tag in SECTIONS:
+            self.path += (len(self.sections),)
+            self.sections.append(tag)
+            self.parents.append(self.path)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -162,7 +225,9 @@ class _Lines(HTMLParser):
         bound = max((self.places[tag][-1] for tag in bounds if tag not in tags and self.places[tag]), default=-1)
         place = min((self.places[tag][-1] for tag in tags if self.places[tag] and self.places[tag][-1] > bound), default=None)
         if place is not None:
-            _, self.path, self.dropping = self.open[place]
+            if self.marks != self.open[place][2]:
+                self._end_piece()
+            _, self.path, self.marks, self.dropping = self.open[place]
             for tag, *_ in self.open[place:]:
                 self.places[tag].pop()
             del self.open[place:]
@@ -171,20 +236,28 @@ class _Lines(HTMLParser):
         if not self.dropping:
             self.text.append(data)
 
+    def _end_piece(self) -> None:
+        if self.text:
+            self.pieces.append(("".join(self.text), self.marks))
+            self.text = []
+
     def end_line(self) -> None:
-        text = _SPACES.sub(" ", "".join(self.text)).strip()
+        self._end_piece()
+        text = _clean("".join(piece for piece, _ in self.pieces))
         if text:
-            self.lines.append((text, self.tags, self.path))
+            self.lines.append((text, self.tags, self.path, self.pieces))
             self.tags = 0
-        self.text = []
+        self.pieces = []
 
     @staticmethod
-    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body", "main", "article", "h1"):
-            return False
+    def _judge(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, int]:
+        """Whether an element is hidden, and how surely it is marked."""
+        hidden, mark = False, 0
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+                hidden = tag not in ("html", "body", "main", "article", "h1")
+            elif name in ("class", "role") and value:
+                mark = max(mark, _mark(value))
+            elif name == "id" and value and tag != "section" and _mark(value) == 2:  # other ids are often made from titles
+                mark = 2
+        return hidden, mark

@@ -183,6 +183,23 @@ def test_main_text_with_omitted_end_tags():
         assert main_text.extract_text(f"<article>{page.format(*lines)}</article>").split("\n") == lines, page
 
 
+def test_main_text_keeps_content_with_marks_in_its_names():
+    story = ("A long sentence with many words that tells about things. " * 4).strip()
+    body = f"<h1>Title</h1><p>{story}</p><h2 id=search-methods>Methods</h2><p>{story}</p>"
+    lines = ["Title", story, "Methods", story]
+    for page in (
+        f"<div class='content has-sidebar'>{body}</div>", f"<div class=no-comments><article>{body}</article></div>",
+        f"<div id=sidebar><main>{body}</main></div><div class=comment-list>{story}</div>", f"<div class=sidebar>{body}</div>",
+        f"<article>{body}<span class=share-links>Share</span><div class=sidebar-left>{story}</div></article>",
+        f"<article>{body}<div class=comments><article class=comment-body>{story}</article></div></article>",
+    ):
+        assert main_text.extract_text(page).split("\n") == lines, page
+    related = f"<article>{body}<section id=related-work><h2>Related work</h2><p>{story}</p><p>Short.</p></section></article>"
+    assert main_text.extract_text(related).split("\n") == [*lines, "Related work", story, "Short."]
+    inline = f"<article><p>{story} <a class=share>Share</a> it</p><div class=entry-header><h1>Title</h1></div><p>{story}</p></article>"
+    assert main_text.extract_text(inline).split("\n") == [f"{story} it", "Title", story]
+
+
 def test_url_verdicts(spark):
     model = url_filter.fit_url_filter(url_filter.starting_labels(spark))
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow")]
