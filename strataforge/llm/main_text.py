@@ -2,8 +2,8 @@
 
 A streaming parser turns a page into lines (one per block of text) with the
 number of tags around them. Lines with much text per tag, after smoothing over
-their neighbours, mark the content; the page section that holds them gives the
-text. Parts that are marked as something else, such as menus, are left out
+their neighbours, mark the content; the smallest page section that holds all of
+them gives the text, with the headings and paragraphs next to it. Parts that are marked as something else, such as menus, are left out
 unless they hold the content.
 """
 
@@ -40,8 +40,10 @@ LAYOUT = frozenset("""area bar block body bottom box button buttons col column c
 link links list main outer panel posts articles right row section site slot thread top unit wrap wrapper""".split())
 #: Smoothing over neighbouring lines, in lines.
 SIGMA = 1.0
-#: A section holds the content if it has this share of the dense text.
-MIN_SHARE = 0.8
+#: Lines beside the content that belong to it.
+BESIDE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: A title belongs to the content if it begins at most so many lines before it, with a byline or date between.
+TITLE_LINES = 4
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACES = re.compile(r"\s+")
@@ -79,35 +81,29 @@ def extract_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = _without_marked(page) if page.sure else [line[:3] for line in page.lines]
+    lines = _without_marked(page) if page.sure else [line[:4] for line in page.lines]
     if not lines:
         return ""
-    dense = _dense(lines)
-    weight: dict[int, int] = {}
-    for (text, _, path), chosen in zip(lines, dense):
-        if chosen:
-            for section in path:
-                weight[section] = weight.get(section, 0) + len(text)
-    total = sum(len(text) for (text, *_), chosen in zip(lines, dense) if chosen)
-    # The innermost section with most of the dense text; an article is not divided further.
-    section, name = 0, "html"
-    for number, kind in enumerate(page.sections):
-        if number and name not in ("article", "main") and weight.get(number, 0) >= MIN_SHARE * total and section in page.parents[number]:
-            section, name = number, kind
-    lines = [(text, chosen) for (text, _, path), chosen in zip(lines, dense) if section in path]
-    if name in ("html", "body"):
-        # No section of its own: the text runs from the first dense line to the last.
-        marked = [i for i, (_, chosen) in enumerate(lines) if chosen]
-        lines = lines[marked[0] : marked[-1] + 1]
-    return "\n".join(text for text, _ in lines)
-
-
-def _without_marked(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    dense = np.flatnonzero(_dense(lines))
+    # The innermost section with all of the dense text; an article is not divided further.
+    common = set(lines[dense[0]][2]).intersection(*(lines[i][2] for i in dense))
+    section = next((i for i in sorted(common) if page.sections[i] in ("article", "main")), max(common))
+    inside = dense if page.sections[section] in ("html", "body") else [i for i, line in enumerate(lines) if section in line[2]]
+    first, last = inside[0], inside[-1]
+    kinds = [kind for *_, kind in lines]
+    while first and (kinds[first - 1] in BESIDE or "h1" in kinds[max(first - TITLE_LINES, 0) : first]):
+        first -= 1
+    while last + 1 < len(lines) and kinds[last + 1] in BESIDE:
+        last += 1
+    return "\n".join(text for text, *_ in lines[first : last + 1])
+
+
+def _without_marked(page: _Lines) -> list[tuple[str, int, tuple[int, ...], str]]:
     """The lines without the marked parts whose text density doesn't speak
     against the mark."""
     weight = [0] * len(page.sure)
     total = 0
-    for (text, _, _, pieces), chosen in zip(page.lines, _dense(page.lines, smoothed=False) if page.lines else ()):
+    for (text, _, _, _, pieces), chosen in zip(page.lines, _dense(page.lines, smoothed=False) if page.lines else ()):
         if chosen:
             total += len(text)
             for piece, marks in pieces:
@@ -115,12 +111,12 @@ def _without_marked(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
                     weight[part] += len(_clean(piece))
     dropped = {i for i, sure in enumerate(page.sure) if i not in page.content and 2 * weight[i] <= total and (sure or not weight[i])}
     lines, before = [], 0
-    for text, tags, path, pieces in page.lines:
+    for text, tags, path, kind, pieces in page.lines:
         before += tags
         if any(marks for _, marks in pieces):
             text = _clean("".join(piece for piece, marks in pieces if dropped.isdisjoint(marks)))
         if text:
-            lines.append((text, before, path))
+            lines.append((text, before, path, kind))
             before = 0
     return lines
 
@@ -155,13 +151,12 @@ def _mark(names: str) -> int:
 
 class _Lines(HTMLParser):
     """Collects lines of text: text, tags in and before it, enclosing sections,
-    and its pieces with the marked parts around each."""
+    innermost block, and its pieces with the marked parts around each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], list[tuple[str, tuple[int, ...]]]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], str, list[tuple[str, tuple[int, ...]]]]] = []
         self.sections = ["html"]
-        self.parents: list[tuple[int, ...]] = [(0,)]
         self.path = (0,)
         self.sure: list[bool] = []  # of each marked part, whether a whole name marks it
         self.content: set[int] = set()  # marked parts that hold content for certain
@@ -209,7 +204,6 @@ class _Lines(HTMLParser):
         if tag in SECTIONS:
             self.path += (len(self.sections),)
             self.sections.append(tag)
-            self.parents.append(self.path)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -245,7 +239,8 @@ class _Lines(HTMLParser):
         self._end_piece()
         text = _clean("".join(piece for piece, _ in self.pieces))
         if text:
-            self.lines.append((text, self.tags, self.path, self.pieces))
+            kind = next((tag for tag, *_ in reversed(self.open) if tag in BLOCKS), "")
+            self.lines.append((text, self.tags, self.path, kind, self.pieces))
             self.tags = 0
         self.pieces = []
 

@@ -200,6 +200,18 @@ def test_main_text_keeps_content_with_marks_in_its_names():
     assert main_text.extract_text(inline).split("\n") == [f"{story} it", "Title", story]
 
 
+def test_main_text_is_whole_without_an_article():
+    story = ("A long sentence with many words that tells about things. " * 4).strip()
+    long = f"<p>{story}</p>" * 6
+    for page, lines in {
+        f"<div id=content><h1>Title</h1><p>Intro.</p><div class=body>{long}</div></div>": ["Title", "Intro.", *[story] * 6],
+        f"<div><h1>Title</h1><div>By A. Writer</div><div>{long}</div><p>The end.</p></div>": ["Title", "By A. Writer", *[story] * 6, "The end."],
+        f"<div><div>{long}</div><div><p>{story}</p></div></div>": [story] * 7,
+        f"<body><ul><li>Home</ul><h1>Title</h1><p>Intro.</p>{long}<p>The end.</p><ul><li>Top</ul>": ["Title", "Intro.", *[story] * 6, "The end."],
+    }.items():
+        assert main_text.extract_text(page).split("\n") == lines, page
+
+
 def test_url_verdicts(spark):
     model = url_filter.fit_url_filter(url_filter.starting_labels(spark))
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow")]
