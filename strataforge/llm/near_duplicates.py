@@ -28,8 +28,8 @@ CHUNK = 5
 #: Errors allowed in a chunk. Signatures that differ in at most 17 values have a chunk with at most 2 errors
 #: (6 chunks with 3 errors or more would be 18), so the join finds every such pair.
 CHUNK_ERRORS = 2
-#: Only pairs within this distance are compared on their full sets.
-MAX_DISTANCE = 15
+#: Only pairs within this distance, the one that the chunks guarantee, are compared on their full sets.
+MAX_DISTANCE = 17
 #: Members that all others with the same key are compared with first, besides the best connected one.
 HUBS = 8
 
@@ -50,7 +50,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are ignored; an empty table gives an empty one.
 
     Two documents at the threshold itself share enough signature values to be
-    compared with a probability above 0.999, more similar ones almost surely.
+    compared with a probability above 0.9999, more similar ones almost surely.
     Copies are one class from the start, groups of near copies meet at a few of
     their members first, and only documents that are still in different
     groups are compared with each other.

@@ -66,6 +66,16 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_unlucky_signatures(spark):
+    # Pairs at a similarity of 0.75 whose signatures happen to differ in 16 or 17 values.
+    rows = []
+    for i in (1532, 1881, 2281, 2822, 2999):
+        words = [f"w{i}x{k}" for k in range(109)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join("changed" if k in (20, 50, 80) else w for k, w in enumerate(words)))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_without_or_with_repeated_ids(spark):
     text = "five words are in here"
     rows = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
