@@ -21,15 +21,27 @@ def draw_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return model.judge(docs).where("selected").select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of the documents with a number of each row's own, as ids
+    can be missing or repeated."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id,
+    or any if none has an id."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, "_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents without a benchmark passage."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the rows without a benchmark passage."""
+    rows = _numbered(docs)
+    found = decontamination.contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_row")
+    return rows.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
