@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataforge.llm import decontamination, fingerprints, importance, main_text, near_duplicates, packing, tokens, token_store, toxicity, url_filter, warc
+from strataforge.llm import decontamination, fingerprints, importance, main_text, near_duplicates, packing, sharding, tokens, token_store, toxicity, url_filter, warc
 from strataforge.session import scratch_path
 
 #: Hosts (with their subdomains) and paths that are allowed or blocked whatever the classifier says.
@@ -137,3 +137,14 @@ def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model = importance.fit_resampler(docs, training_labels(spark, folder).where("quality = 1"))
     return model.judge(docs).drop("text")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 40 shards that mirror the mixture of sources:
+    doc_id, size in bytes (16 more than the text), text_crc32, shard and slot.
+    The law `rows` holds: numbers of rows differ by one at most."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.deal_into_shards(docs, 40, ["source"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
