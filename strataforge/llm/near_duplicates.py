@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataforge.llm.components import connected_components
 from strataforge.llm.words import SPACED, constants, mix, runs, slices, word_hashes
+from strataforge.operators.components import connected_components
 from strataforge.session import store
 
 SHINGLE_WORDS = 5
