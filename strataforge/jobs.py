@@ -27,15 +27,18 @@ from strataforge.plans import (
     identities,
     labels,
     model,
+    persons,
     quality,
     review,
     sampling,
+    submission,
     universe,
+    weighting,
 )
 from strataforge.plans.tables import Tables
-from strataforge.session import cut_lineage, scratch_path
+from strataforge.session import cut_lineage, scratch_path, store
 from strataforge.sources import loaders
-from strataforge.sources.sinks import replace_table
+from strataforge.sources.sinks import read_back, replace_table
 from strataforge.sources.tables import table_path
 from strataforge.streaming import usage
 
@@ -76,10 +79,13 @@ def _salt(spark: SparkSession) -> str:
 
 def _draw(
     spark: SparkSession, root: str, target=presets.DEFAULT_TARGET_PER_BRAND, seed=DEFAULT_SEED,
-    since=presets.DEFAULT_SINCE, out_path: str | None = None,
+    since=presets.DEFAULT_SINCE, out_path: str | None = None, sample_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored sample and the materialised universe it was drawn from."""
+    """A stored sample and the materialised universe: the sample at
+    `sample_path`, or else a new one drawn from the universe."""
     t = _t(spark, root)
+    if sample_path:
+        return read_back(spark, sample_path), store(_universe(t), "universe")
     return sampling.draw_with_universe(
         t.registries(), t["profile"], t["ses"], t["tier_lookup"], out_path or scratch_path(spark, "sample"),
         seed, target, since,
@@ -88,8 +94,11 @@ def _draw(
 
 def _stored_sample(
     spark: SparkSession, root: str, target=presets.DEFAULT_TARGET_PER_BRAND, seed=DEFAULT_SEED,
-    since=presets.DEFAULT_SINCE, out_path: str | None = None,
+    since=presets.DEFAULT_SINCE, out_path: str | None = None, sample_path: str | None = None,
 ) -> DataFrame:
+    """The sample at `sample_path`, or else a new one."""
+    if sample_path:
+        return read_back(spark, sample_path)
     return _draw(spark, root, target, seed, since, out_path)[0]
 
 
@@ -145,6 +154,11 @@ def shared_national_ids(spark: SparkSession, root: str) -> DataFrame:
     return universe.shared_national_ids(_universe(_t(spark, root)))
 
 
+def link_persons(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every number, by shared national IDs."""
+    return persons.link_persons(_t(spark, root).registries())
+
+
 # Allocation and sampling
 
 
@@ -200,9 +214,9 @@ def top_up_sample(
     return sampling.top_up_sample(u, first, k, seed2)
 
 
-def sample_design_weights(spark: SparkSession, root: str) -> DataFrame:
+def sample_design_weights(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
     """Inverse inclusion rate of every sampled row's stratum."""
-    sample, u = _draw(spark, root)
+    sample, u = _draw(spark, root, sample_path=sample_path)
     return sampling.design_weights(sample, u)
 
 
@@ -214,8 +228,8 @@ def oversample_plan(spark: SparkSession, root: str) -> DataFrame:
 # Profiles and QC
 
 
-def profile_sample_distribution(spark: SparkSession, root: str) -> DataFrame:
-    sample = _stored_sample(spark, root)
+def profile_sample_distribution(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    sample = _stored_sample(spark, root, sample_path=sample_path)
     report = distribution_profile(sample, "msisdn", presets.PROFILE_DIMS, presets.PROFILE_NULL_LABELS)
     return sort_profile(report)
 
@@ -244,14 +258,14 @@ def qc_format_errors(spark: SparkSession, root: str) -> DataFrame:
     return quality.format_errors(t.registries(), t["profile"], t["ses"], t["tier_lookup"])
 
 
-def qc_strata_fit(spark: SparkSession, root: str) -> DataFrame:
-    sample, u = _draw(spark, root)
+def qc_strata_fit(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    sample, u = _draw(spark, root, sample_path=sample_path)
     plan = sampling.allocate_quotas(u)
     return qc_ops.strata_fit(sample, plan, sampling.SORT_COLUMNS)
 
 
-def qc_representativeness(spark: SparkSession, root: str) -> DataFrame:
-    sample, pop = _draw(spark, root)
+def qc_representativeness(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    sample, pop = _draw(spark, root, sample_path=sample_path)
     return qc_ops.representativeness(
         sample, pop, "msisdn", presets.REPRESENTATIVENESS_DIMS, ["brand"], presets.PROFILE_NULL_LABELS
     )
@@ -267,8 +281,10 @@ def qc_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     return quality.outliers(t["profile"], t["usage_events"], accuracy=QUARTILE_ACCURACY)
 
 
-def qc_gate(spark: SparkSession, root: str, target: int = presets.DEFAULT_TARGET_PER_BRAND) -> DataFrame:
-    return quality.gate(_stored_sample(spark, root, target), 2 * int(target))
+def qc_gate(
+    spark: SparkSession, root: str, target: int = presets.DEFAULT_TARGET_PER_BRAND, sample_path: str | None = None
+) -> DataFrame:
+    return quality.gate(_stored_sample(spark, root, target, sample_path=sample_path), 2 * int(target))
 
 
 def impute_flagged(spark: SparkSession, root: str) -> DataFrame:
@@ -338,11 +354,13 @@ def compare_sampling_designs(spark: SparkSession, root: str, seed: str = REVIEW_
     return review.compare_designs(samples, u, t["income_labels"], n)
 
 
-def submission_gate(spark: SparkSession, root: str, seed: str = REVIEW_SEED, max_gap: float = 1.0) -> DataFrame:
+def submission_gate(
+    spark: SparkSession, root: str, seed: str = REVIEW_SEED, max_gap: float = 1.0, sample_path: str | None = None
+) -> DataFrame:
     """Every check that a stored sample must pass before it is submitted."""
     t = _t(spark, root)
     target = _quota_totals(t)
-    sample, u = _draw(spark, root, target, seed)
+    sample, u = _draw(spark, root, target, seed, sample_path=sample_path)
     return review.submission_gate(sample, u, sampling.allocate_quotas(u, target), t["restricted_list"], sum(target.values()), max_gap)
 
 
@@ -365,8 +383,8 @@ def exclusion_funnel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def qc_restricted_in_sample(spark: SparkSession, root: str) -> DataFrame:
-    sample = _stored_sample(spark, root)
+def qc_restricted_in_sample(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    sample = _stored_sample(spark, root, sample_path=sample_path)
     return eligibility.restricted_in_sample(sample, _t(spark, root)["restricted_list"])
 
 
@@ -375,18 +393,18 @@ def qc_restricted_in_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def write_pseudonymized_handoff(
     spark: SparkSession, root: str, salt: str | None = None, out_path: str | None = None,
-    target=presets.DEFAULT_TARGET_PER_BRAND, seed: str = DEFAULT_SEED,
+    target=presets.DEFAULT_TARGET_PER_BRAND, seed: str = DEFAULT_SEED, sample_path: str | None = None,
 ) -> DataFrame:
     """Writes the handoff table (replacing an earlier one) from the stored
     sample. Without `salt`, the session's salt setting is used."""
-    sample = _stored_sample(spark, root, target, seed)
+    sample = _stored_sample(spark, root, target, seed, sample_path=sample_path)
     return handoff.write_pseudonymized_handoff(
         sample, salt if salt is not None else _salt(spark), out_path or scratch_path(spark, "handoff")
     )
 
 
-def pseudonymize_unsalted(spark: SparkSession, root: str) -> DataFrame:
-    sample = _stored_sample(spark, root)
+def pseudonymize_unsalted(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    sample = _stored_sample(spark, root, sample_path=sample_path)
     return handoff.pseudonymize_unsalted(sample, handoff.HANDOFF_KEEP, opt_in=True)
 
 
@@ -417,6 +435,28 @@ def prepare_provider_submission(
     return handoff.export_handoff_files(hand, out_dir or scratch_path(spark, "delivery"))
 
 
+def submit_stored_sample(
+    spark: SparkSession, root: str, sample_path: str, salt: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Delivers the sample stored at `sample_path` without drawing again."""
+    return submission.submit_stored_sample(
+        read_back(spark, sample_path), _t(spark, root)["restricted_list"], salt if salt is not None else _salt(spark),
+        scratch_path(spark, "submission"), out_dir or scratch_path(spark, "delivery"))
+
+
+def submit_for_validation(
+    spark: SparkSession, root: str, salt: str, internal_path: str, delivery_path: str,
+    target: int = presets.DEFAULT_TARGET_PER_BRAND, rate_bp: int = OVERSAMPLE_RATE_BP, seed: str = DEFAULT_SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Draws from eligible people so many that `target` matches a brand can be
+    expected, checks and delivers them. Returns the stored sample and the
+    delivered rows; `plans.submission.link_return` takes the answer in."""
+    t = _t(spark, root)
+    eligible = store(eligibility.eligible_universe(_universe(t), t["subscriber_status"], t["restricted_list"]), "eligible")
+    sample = replace_table(sampling.oversampled_stratified_sample(eligible, seed, target, rate_bp), f"{internal_path}/sample")
+    return sample, submission.submit_checked_sample(sample, t["restricted_list"], salt, internal_path, delivery_path)
+
+
 # Labels and match rates
 
 
@@ -428,8 +468,8 @@ def label_corrections(spark: SparkSession, root: str) -> DataFrame:
     return labels.label_corrections(_t(spark, root)["income_labels"])
 
 
-def match_rate(spark: SparkSession, root: str) -> DataFrame:
-    return labels.match_rate(_stored_sample(spark, root), _t(spark, root)["income_labels"])
+def match_rate(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    return labels.match_rate(_stored_sample(spark, root, sample_path=sample_path), _t(spark, root)["income_labels"])
 
 
 def expected_match_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -437,11 +477,29 @@ def expected_match_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
     return labels.expected_match_rate_coverage(_universe(t), t["income_labels"])
 
 
-def matched_representativeness(spark: SparkSession, root: str) -> DataFrame:
-    sample, u = _draw(spark, root)
+def matched_representativeness(spark: SparkSession, root: str, sample_path: str | None = None) -> DataFrame:
+    sample, u = _draw(spark, root, sample_path=sample_path)
     return labels.matched_representativeness(sample, _t(spark, root)["income_labels"], u)
 
 
+def rake_matched_records(spark: SparkSession, root: str) -> DataFrame:
+    """The matched records, weighted to mirror the population. The values
+    that no matched record covers are stored as a report."""
+    t = _t(spark, root)
+    weighted, uncovered = weighting.rake_matched_records(cut_lineage(_universe(t)), t["income_labels"])
+    replace_table(uncovered, scratch_path(spark, "uncovered-values"))
+    return weighted
+
+
+def population_income_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Stores what the population earns, and the values that no labelled
+    record covers, and returns the first."""
+    t = _t(spark, root)
+    profile, uncovered = weighting.population_income_profile(cut_lineage(_universe(t)), t["income_labels"])
+    replace_table(uncovered, scratch_path(spark, "uncovered-values"))
+    return replace_table(profile, scratch_path(spark, "income-profile"))
+
+
 # Loads
 
 
@@ -500,6 +558,12 @@ def daily_usage_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     return _daily(spark, root)[0]
 
 
+def topup_spells_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the usage table through the spells stream and closes the input."""
+    return usage.topup_spells_stream(
+        _event_stream(spark, root), scratch_path(spark, "topup-spells"), scratch_path(spark, "topup-spells-ckpt"), close_input=True)
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return features.late_arrival_report(_t(spark, root)["usage_events"])
 
@@ -544,7 +608,8 @@ def train_income_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_income_model(spark: SparkSession, root: str) -> DataFrame:
-    return model.tune_income_model(_training(spark, root), DEFAULT_SEED)
+    """Saves the model with the best settings and returns what each setting reached."""
+    return model.tune_income_model(_training(spark, root), DEFAULT_SEED, scratch_path(spark, "income-model"))
 
 
 def calibrate_scores(spark: SparkSession, root: str, score_col: str = "topup_amount") -> DataFrame:
@@ -570,6 +635,18 @@ def score_population(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(scores, scratch_path(spark, "scores"))
 
 
+def refresh_income_scores(
+    spark: SparkSession, root: str, scores_path: str | None = None, model_path: str | None = None, seed: str = REVIEW_SEED
+) -> DataFrame:
+    """Fits a tuned income model and scores everyone, replacing the scores
+    stored at `scores_path` if it predicts held-out people well enough."""
+    t = _t(spark, root)
+    feats = features.behaviour_features(t["usage_events"], t["subscriber_status"])
+    rows = store(features.with_features(_universe(t), feats), "population-features")
+    return model.refresh_income_scores(
+        rows, t["income_labels"], seed, model_path or scratch_path(spark, "income-model"), scores_path or scratch_path(spark, "scores"))
+
+
 def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:
     return model.evaluate_scores(_training(spark, root), DEFAULT_SEED)
 

@@ -48,6 +48,8 @@ def feature_aggregates() -> list[Column]:
 
 
 def in_window(events: DataFrame, start=presets.DEFAULT_FEATURE_START, end=presets.DEFAULT_FEATURE_END) -> DataFrame:
+    """Events of the window. All versions of an event have its `event_ts`, so
+    this comes before their reduction and reaches the scan."""
     ts = F.col("event_ts")
     return events.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
 
@@ -65,7 +67,7 @@ def behaviour_features(
     """Per number with an event in [start, end): counts, spend, usage,
     active days, and tenure at `end` from the newest status row."""
     needed = ("event_id", "msisdn", "event_ts", "event_type", "amount_idr", "volume_mb")
-    clean = in_window(first_arrivals(events, needed), start, end).where(F.col("msisdn").isNotNull())
+    clean = first_arrivals(in_window(events, start, end), needed).where(F.col("msisdn").isNotNull())
     feats = clean.groupBy("msisdn").agg(*feature_aggregates())
     tenure = newest_status(status).select(
         "msisdn", F.datediff(F.lit(end), F.col("activation_date")).cast("int").alias("tenure_days")
@@ -79,7 +81,7 @@ def monthly_feature_panel(events: DataFrame, start=presets.DEFAULT_FEATURE_START
     the sums of `behaviour_features`, the largest bundle price and the change
     in spend since the month before."""
     needed = ("event_id", "msisdn", "event_ts", "event_type", "amount_idr", "volume_mb")
-    clean = in_window(first_arrivals(events, needed), start, end).where(F.col("msisdn").isNotNull())
+    clean = first_arrivals(in_window(events, start, end), needed).where(F.col("msisdn").isNotNull())
     bundle = F.when((F.col("event_type") == "bundle") & (F.col("amount_idr") >= 0), F.col("amount_idr"))
     months = clean.groupBy("msisdn", F.trunc(F.to_date("event_ts"), "month").alias("_busy")).agg(*event_sums(), F.max(bundle).alias("top_bundle"))
 
@@ -191,6 +193,17 @@ SELECT msisdn, CAST(event_ts AS DATE) AS event_date, count(*) AS n_events,
 FROM ({FIRST_ARRIVALS_SQL}) f WHERE msisdn IS NOT NULL GROUP BY 1, 2
 """
 
+TOPUP_SPELLS_SQL = f"""
+WITH t AS (SELECT msisdn, event_ts, amount_idr, lag(event_ts) OVER (PARTITION BY msisdn ORDER BY event_ts) AS before
+           FROM ({FIRST_ARRIVALS_SQL}) f WHERE event_type = 'topup' AND msisdn IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR event_ts - before >= INTERVAL 168 HOUR)
+                  OVER (PARTITION BY msisdn ORDER BY event_ts) AS spell FROM t),
+g AS (SELECT msisdn, min(event_ts) AS spell_start, max(event_ts) AS spell_end, count(*) AS n_topups,
+             CAST(coalesce(sum(amount_idr), 0) AS BIGINT) AS amount_idr FROM s GROUP BY msisdn, spell)
+SELECT *, (epoch_us(spell_start) - epoch_us(lag(spell_end) OVER (PARTITION BY msisdn ORDER BY spell_start))) / 3600000000.0 AS silent_hours
+FROM g
+"""
+
 
 def training_set_sql(universe_sql: str, tax_year: int = presets.DEFAULT_TAX_YEAR) -> str:
     from strataforge.plans.labels import MERGE_INCOME_LABELS_SQL

@@ -138,13 +138,10 @@ def capped_sample(sample: DataFrame, cap: int = presets.DEFAULT_CAP) -> DataFram
 
 
 def achieved_sizes(sample: DataFrame, target: int | Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(group, achieved, target) for the report; a tiny aggregate."""
-    rows = sample.groupBy(presets.GROUP_COL).count().collect()
-    out = []
-    for r in sorted(rows, key=lambda r: r[0]):
-        t = target[r[0]] if isinstance(target, Mapping) else target
-        out.append((r[0], int(r["count"]), int(t)))
-    return out
+    """(group, achieved, target) of every group with a target, drawn from or not."""
+    found = dict(sample.groupBy(presets.GROUP_COL).count().collect())
+    targets = target if isinstance(target, Mapping) else dict.fromkeys({*presets.BRAND_PREFIXES, *found}, target)
+    return [(group, found.get(group, 0), int(targets[group])) for group in sorted(targets)]
 
 
 def draw_stratified_sample(
@@ -184,7 +181,7 @@ def draw_with_universe(
     sample = stratified_sample(universe, seed, target)
     stored = replace_table(sample, out_path)
     for group, got, want in achieved_sizes(stored, target):
-        log.info("sample size %s: %d of target %d", group, got, want)
+        log.log(logging.WARNING if got < want else logging.INFO, "sample size %s: %d of target %d", group, got, want)
     return sort_sample(stored), universe
 
 

@@ -100,6 +100,15 @@ PROFILE_NULL_LABELS: dict[str, str] = {"ses_category": "(null)"}
 # Dimensions compared between a sample and its population.
 REPRESENTATIVENESS_DIMS: tuple[str, ...] = STRATA_DIMS
 
+# The provider's income bands with their upper limits in rupiah.
+INCOME_BANDS: tuple[tuple[str, int | None], ...] = (
+    ("<60M", 60_000_000),
+    ("60-250M", 250_000_000),
+    ("250-500M", 500_000_000),
+    ("500M-5B", 5_000_000_000),
+    (">5B", None),
+)
+
 # Default parameters.
 DEFAULT_SINCE = _dt.date(2026, 3, 1)
 DEFAULT_TARGET_PER_BRAND = 25_000
