@@ -27,6 +27,7 @@ from strataforge.plans import (
     identities,
     labels,
     model,
+    monitoring,
     persons,
     quality,
     review,
@@ -577,6 +578,18 @@ def monthly_feature_panel(spark: SparkSession, root: str) -> DataFrame:
     return features.monthly_feature_panel(_t(spark, root)["usage_events"])
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's features have moved from the first month's."""
+    return monitoring.feature_drift(store(monthly_feature_panel(spark, root), "feature-panel"))
+
+
+def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every income label with what was known when it arrived."""
+    t = _t(spark, root)
+    return features.point_in_time_training_set(
+        identities.build_identities(t.registries()), t["ses"], t["usage_events"], t["income_labels"])
+
+
 def build_training_set(spark: SparkSession, root: str, tax_year: int = presets.DEFAULT_TAX_YEAR) -> DataFrame:
     t = _t(spark, root)
     feats = features.behaviour_features(t["usage_events"], t["subscriber_status"])
@@ -595,6 +608,23 @@ def summary_stats_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+# Monitoring
+
+
+def subscriber_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a summary of each month and compares any two of them."""
+    presence = monitoring.store_monthly_presence(_t(spark, root).registries(), scratch_path(spark, "monthly-presence"))
+    return monitoring.subscriber_turnover(presence)
+
+
+def daily_outlier_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a summary of each day and counts the values outside the range
+    of the four weeks before."""
+    events = _t(spark, root)["usage_events"]
+    days = monitoring.store_daily_ranges(events, scratch_path(spark, "daily-ranges"))
+    return monitoring.daily_outlier_watch(events, store(monitoring.usual_ranges(days), "usual-ranges"))
+
+
 # Income model
 
 
@@ -651,6 +681,13 @@ def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:
     return model.evaluate_scores(_training(spark, root), DEFAULT_SEED)
 
 
+def validation_error_ranges(spark: SparkSession, root: str, seed: str = REVIEW_SEED) -> DataFrame:
+    """95 % ranges of the match rate and of the errors of `evaluate_scores`."""
+    sample = _stored_sample(spark, root, seed=seed)
+    preds = model.segment_mean_predictions(_training(spark, root), seed)
+    return model.validation_error_ranges(sample, _t(spark, root)["income_labels"], preds, seed)
+
+
 def semi_supervised_income_model(spark: SparkSession, root: str) -> DataFrame:
     rows, training = _population_rows(spark, root)
     return model.semi_supervised_income_model(training, rows, DEFAULT_SEED)

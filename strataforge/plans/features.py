@@ -109,6 +109,33 @@ def late_arrival_report(events: DataFrame, late_after_hours: int = 24) -> DataFr
     )
 
 
+def point_in_time_training_set(identities: DataFrame, ses: DataFrame, events: DataFrame, labels: DataFrame, days: int = 90) -> DataFrame:
+    """Every income label with what was known of its subscribers when it
+    arrived: sums over the `days` before, of events that had arrived by then,
+    and the newest segment. One row per number and tax year.
+
+    Labels meet the events of their own number only, so a row is compared
+    with as many labels as the number has tax years."""
+    current = merge_labels(labels).where("annual_income_idr IS NOT NULL").select("nik", "tax_year", "received_at", "annual_income_idr")
+    targets = identities.select("msisdn", "nik").join(current, "nik")
+    window = F.expr(f"INTERVAL '{int(days)}' DAY")
+    # Events outside all windows are left out in the scan.
+    first, last = labels.agg(F.min("received_at") - window, F.max("received_at")).first()
+    events = events.where(F.col("event_ts").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))) if first else events.limit(0)
+
+    at = F.col("received_at")
+    known = first_arrivals(events).join(targets.select("msisdn", "tax_year", "received_at"), "msisdn").where(
+        (F.col("event_ts") >= at - window) & (F.col("event_ts") < at) & (F.col("ingested_at") < at))
+    sums = ("n_events", "topup_count", "topup_amount", "spend", "data_mb")
+    features = known.groupBy("msisdn", "tax_year").agg(*event_sums(), F.max("event_ts").alias("last_event_ts"))
+    newest = F.min(F.struct(-F.unix_date("partition_month"), "cat"))
+    segments = ses.join(targets.select("msisdn", "tax_year", "received_at"), "msisdn").where(F.col("partition_month") <= F.to_date(at)).groupBy(
+        "msisdn", "tax_year").agg(newest["cat"].alias("ses_category"))
+    rows = targets.join(features, ["msisdn", "tax_year"], "left").join(segments, ["msisdn", "tax_year"], "left")
+    return rows.select(
+        "msisdn", "tax_year", "nik", "received_at", *(F.coalesce(c, F.lit(0)).alias(c) for c in sums), "last_event_ts", "ses_category", "annual_income_idr")
+
+
 TRAINING_COLUMNS = (
     "msisdn", "nik", "brand", "province", "age_bin", "ses_category",
     *FEATURE_COLUMNS, "tenure_days", "annual_income_idr",
@@ -235,6 +262,48 @@ BEHAVIOUR_FEATURES_STREAM_SQL = (
 )
 
 
+def _point_in_time_sql() -> str:
+    from strataforge.plans.identities import BUILD_IDENTITIES_SQL
+    from strataforge.plans.labels import MERGE_INCOME_LABELS_SQL
+
+    return f"""
+WITH t AS (SELECT i.msisdn, l.tax_year, l.nik, l.received_at, l.annual_income_idr
+           FROM ({BUILD_IDENTITIES_SQL}) i JOIN ({MERGE_INCOME_LABELS_SQL}) l ON l.nik = i.nik WHERE l.annual_income_idr IS NOT NULL),
+e AS ({FIRST_ARRIVALS_SQL}),
+g AS (SELECT t.msisdn, t.tax_year, count(*) AS n_events, count(*) FILTER (WHERE event_type = 'topup') AS topup_count,
+             sum(amount_idr) FILTER (WHERE event_type = 'topup') AS topup_amount,
+             sum(amount_idr) FILTER (WHERE event_type IN ('bundle', 'voice', 'sms', 'roaming')) AS spend,
+             sum(volume_mb) AS data_mb, max(event_ts) AS last_event_ts
+      FROM t JOIN e ON e.msisdn = t.msisdn AND e.event_ts >= t.received_at - INTERVAL 2160 HOUR AND e.event_ts < t.received_at
+                   AND e.ingested_at < t.received_at GROUP BY ALL),
+s AS (SELECT t.msisdn, t.tax_year, ses.cat, row_number() OVER (PARTITION BY t.msisdn, t.tax_year ORDER BY partition_month DESC, ses.cat NULLS FIRST) AS rn
+      FROM t JOIN ses ON ses.msisdn = t.msisdn AND ses.partition_month <= CAST(t.received_at AS DATE))
+SELECT t.msisdn, t.tax_year, t.nik, t.received_at, coalesce(n_events, 0) AS n_events, coalesce(topup_count, 0) AS topup_count,
+       CAST(coalesce(topup_amount, 0) AS BIGINT) AS topup_amount, CAST(coalesce(spend, 0) AS BIGINT) AS spend, coalesce(data_mb, 0.0) AS data_mb,
+       last_event_ts, s.cat AS ses_category, t.annual_income_idr
+FROM t LEFT JOIN g ON g.msisdn = t.msisdn AND g.tax_year = t.tax_year
+LEFT JOIN s ON s.msisdn = t.msisdn AND s.tax_year = t.tax_year AND s.rn = 1"""
+
+
+# DuckDB: income labels with the features of their time.
+POINT_IN_TIME_SQL = _point_in_time_sql()
+
+FEATURE_DRIFT_SQL = f"""
+WITH p AS (SELECT * REPLACE (round(data_mb, 6) AS data_mb) FROM ({MONTHLY_FEATURE_PANEL_SQL}) p),
+v AS (UNPIVOT (SELECT month, CAST(n_events AS DOUBLE) AS n_events, CAST(topup_count AS DOUBLE) AS topup_count, CAST(topup_amount AS DOUBLE) AS topup_amount,
+                      CAST(spend AS DOUBLE) AS spend, data_mb, CAST(roaming_events AS DOUBLE) AS roaming_events, CAST(top_bundle AS DOUBLE) AS top_bundle FROM p)
+      ON n_events, topup_count, topup_amount, spend, data_mb, roaming_events, top_bundle INTO NAME feature VALUE x),
+m AS (SELECT DISTINCT feature, month FROM v WHERE month > DATE '{presets.DEFAULT_FEATURE_START.isoformat()}'),
+b AS (SELECT m.feature, m.month, v.x, v.month < m.month AND v.month = DATE '{presets.DEFAULT_FEATURE_START.isoformat()}' AS base
+      FROM m JOIN v ON v.feature = m.feature AND v.month IN (m.month, DATE '{presets.DEFAULT_FEATURE_START.isoformat()}')),
+c AS (SELECT feature, month, count(*) FILTER (WHERE base) OVER w AS cb, count(*) FILTER (WHERE NOT base) OVER w AS cm,
+             count(*) FILTER (WHERE base) OVER a AS n_base, count(*) FILTER (WHERE NOT base) OVER a AS n_month
+      FROM b WINDOW w AS (PARTITION BY feature, month ORDER BY x), a AS (PARTITION BY feature, month))
+SELECT feature, month, n_base, n_month, greatest(0, max(cb / n_base - cm / n_month)) AS rise, greatest(0, max(cm / n_month - cb / n_base)) AS fall
+FROM c GROUP BY ALL
+"""
+
+
 def summary_stats_sql(source_sql: str, cols, by: str | None = "brand") -> str:
     """DuckDB: count, mean, sample stddev, min, quartiles and max per column."""
     parts = []

@@ -8,7 +8,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -25,8 +25,6 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         v = v.replace(tzinfo=None)
         return v.date() if v.time() == dt.time(0) else v
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None
