@@ -7,6 +7,7 @@ b-bit MinHash signatures; every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -28,14 +29,23 @@ CHUNK = 5
 #: Errors allowed in a chunk. Signatures that differ in at most 17 values have a chunk with at most 2 errors
 #: (6 chunks with 3 errors or more would be 18), so the join finds every such pair.
 CHUNK_ERRORS = 2
-#: Only pairs within this distance, the one that the chunks guarantee, are compared on their full sets.
-MAX_DISTANCE = 17
-#: Members that all others with the same key are compared with first, besides the best connected one.
-HUBS = 8
+#: With 64 values of 4 bits more, which no index needs, pairs far below the threshold are told apart without their full
+#: sets: those that differ in more values than this, of all.
+MORE_VALUES = 64
+MAX_DISTANCE_OF_ALL = 42
 
-#: Values in one number of the stored signature, 16 bits apart.
-_LANES = 3
-_SIGNATURE = "id long, n_shingles long, set_a long, set_b long, signature array<long>"
+#: Chunks side by side in one number of the stored signature, 16 bits apart. There are `CHUNK` numbers for each three
+#: chunks, so that the same bits of different numbers belong to the same chunk; numbers with 16 of the other values follow.
+_SIDE = 3
+_INDEXED = VALUES // _SIDE
+_NUMBERS = [f"s{i}" for i in range(_INDEXED + MORE_VALUES // 16)]
+_SIGNATURE = "id long, n_shingles long, set_a long, set_b long, " + ", ".join(f"{name} long" for name in _NUMBERS)
+
+
+def _place(value: int) -> tuple[int, int]:
+    """The number and the shift of an indexed value."""
+    chunk, at = divmod(value, CHUNK)
+    return chunk // _SIDE * CHUNK + at, 16 * (chunk % _SIDE)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -51,15 +61,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two documents at the threshold itself share enough signature values to be
     compared with a probability above 0.9999, more similar ones almost surely.
-    Copies are one class from the start, groups of near copies meet at a few of
-    their members first, and only documents that are still in different
-    groups are compared with each other.
+    Copies are one class from the start, groups of near copies meet at their
+    best connected member first, and only documents that are still in
+    different groups are compared with each other, once a pair.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = store(texts.mapInArrow(_sign, _SIGNATURE), "shingle-signatures")
     classes = store(
         signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), *(F.first(name).alias(name) for name in _NUMBERS)),
         "shingle-classes",
     )
     shared = store(_shared_keys(classes), "shared-signature-keys")
@@ -81,27 +91,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salts, factors = constants(VALUES, 21), constants(VALUES, 22)
+    n = VALUES + MORE_VALUES
+    salts, factors = constants(n, 21), constants(n, 22)
     for part in slices(batches, "text"):
         shingles, first = _distinct_shingles(part.column("text"))
         filled = np.flatnonzero(np.diff(first))
-        signature = np.zeros((part.num_rows, -(-VALUES // _LANES)), np.uint64)
+        signature = np.zeros((len(_NUMBERS), part.num_rows), np.uint64)
         digests = np.zeros((2, part.num_rows), np.uint64)
         if len(filled):
             at = first[filled]
             for i in range(2):
                 digests[i, filled] = np.add.reduceat(mix(shingles ^ constants(2, 23)[i]), at)
-            for i in range(VALUES):
-                low = np.minimum.reduceat((shingles ^ salts[i]) * factors[i], at)
-                signature[filled, i // _LANES] |= (mix(low) & np.uint64(0x7FFF)) << np.uint64(16 * (i % _LANES))
-        rows = pa.ListArray.from_arrays(
-            np.arange(part.num_rows + 1, dtype=np.int32) * signature.shape[1], pa.array(signature.view(np.int64).ravel())
-        )
-        columns = [part.column("id"), np.diff(first), digests[0].view(np.int64), digests[1].view(np.int64), rows]
+            for i in range(n):
+                low = mix(np.minimum.reduceat((shingles ^ salts[i]) * factors[i], at))
+                if i < VALUES:
+                    number, shift = _place(i)
+                    signature[number, filled] |= (low & np.uint64(0x7FFF)) << np.uint64(shift)
+                else:
+                    number, shift = divmod(i - VALUES, 16)
+                    signature[_INDEXED + number, filled] |= (low & np.uint64(0xF)) << np.uint64(4 * shift)
+        columns = [np.diff(first), *digests.view(np.int64), *signature.view(np.int64)]
         yield pa.RecordBatch.from_arrays(
-            [x if isinstance(x, pa.Array) else pa.array(x, pa.int64()) for x in columns],
-            ["id", "n_shingles", "set_a", "set_b", "signature"],
-        )
+            [part.column("id"), *(pa.array(x, pa.int64()) for x in columns)], ["id", "n_shingles", "set_a", "set_b", *_NUMBERS])
 
 
 def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +140,14 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
     A key is a chunk of the signature without the values that may be wrong:
     one key for each way to leave `CHUNK_ERRORS` values out.
     """
-    keyed = classes.select("id", "signature").mapInArrow(_keys, "id long, key long")
+    keyed = classes.select("id", *_NUMBERS[:_INDEXED]).mapInArrow(_keys, "id long, key long")
     return keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = batch.column("signature").flatten().to_numpy().reshape(batch.num_rows, -(-VALUES // _LANES))
-        values = [packed[:, i // _LANES] >> (16 * (i % _LANES)) & 0x7FFF for i in range(VALUES)]
+        places = map(_place, range(VALUES))
+        values = [batch.column(_NUMBERS[number]).to_numpy() >> shift & 0x7FFF for number, shift in places]
         number = 0
         for chunk in range(0, VALUES, CHUNK):
             for kept in combinations(range(chunk, chunk + CHUNK), CHUNK - CHUNK_ERRORS):
@@ -147,31 +158,49 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 number += 1
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether two signatures differ in at most `MAX_DISTANCE` values and the
-    sizes of the sets allow the similarity."""
-    wrong = F.lit(0)
-    for i in range(-(-VALUES // _LANES)):
-        differ = F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])
+def _wrong_by_chunk(a: str, b: str, half: int) -> Column:
+    """How many values of three neighbouring chunks differ, 16 bits apart."""
+    wrong = F.lit(0).cast("long")
+    for name in _NUMBERS[half * CHUNK : (half + 1) * CHUNK]:
+        differ = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
         # The sum carries into the 16th bit of a value just if the value isn't 0.
-        wrong += F.bit_count((differ + F.lit(0x7FFF7FFF7FFF).cast("long")).bitwiseAND(F.lit(0x800080008000).cast("long")))
+        wrong += F.shiftright((differ + F.lit(0x7FFF7FFF7FFF).cast("long")).bitwiseAND(F.lit(0x800080008000).cast("long")), 15)
+    return wrong
+
+
+def _close(a: str, b: str) -> Column:
+    """Whether two signatures are near enough and the sizes of the sets allow
+    the similarity."""
+    # The remainder by 2**16 - 1 is the sum of the counts. Each term stands here once: longer code would not be compiled.
+    indexed = (_wrong_by_chunk(a, b, 0) + _wrong_by_chunk(a, b, 1)) % 0xFFFF
+    others = F.lit(0)
+    for name in _NUMBERS[_INDEXED:]:
+        x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
+        x = x.bitwiseOR(F.shiftright(x, 2))
+        others += F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (wrong <= MAX_DISTANCE) & (small * 100 >= large * MIN_PERCENT)
+    return (small * 100 >= large * MIN_PERCENT) & (indexed + others <= MAX_DISTANCE_OF_ALL)
 
 
-def _hub_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Close pairs of each class and the hubs of its keys.
+def _none_before(a: str, b: str, chunk: Column) -> Column:
+    """Whether all chunks before this one have too many errors for a key."""
+    marks = []
+    for half in range(2):
+        # Adding 8 less the first count that is too much sets the 4th bit from that count on.
+        few = F.lit(0x000100010001 * (8 - CHUNK_ERRORS - 1)).cast("long")
+        marks.append((_wrong_by_chunk(a, b, half) + few).bitwiseAND(F.lit(0x000800080008).cast("long")))
+    before = [[sum(8 << 16 * i for i in range(_SIDE) if half * _SIDE + i < c) for c in range(2 * _SIDE)] for half in range(2)]
+    wanted = [F.get(F.array(*(F.lit(mask).cast("long") for mask in masks)), chunk) for masks in before]
+    return (marks[0].bitwiseAND(wanted[0]) == wanted[0]) & (marks[1].bitwiseAND(wanted[1]) == wanted[1])
 
-    The first hub of a key is the member that shares most keys with others,
-    such as the original among its edited copies. `HUBS` more are the first
-    members in different orders, the same ones for most keys of a group.
-    """
+
+def _hub_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Close pairs of each class and the hubs of its keys: the members that
+    share most keys with others, such as the original among its edited copies."""
     degree = shared.groupBy("id").agg(F.sum("n").alias("degree"))
-    orders = [F.min_by("id", F.xxhash64("id", F.lit(i))) for i in range(HUBS)]
-    hubs = shared.join(degree, "id").groupBy("key").agg(
-        F.array_distinct(F.array(F.max_by("id", F.struct("degree", -F.col("id"))), *orders)).alias("hubs"))
+    hubs = shared.join(degree, "id").groupBy("key").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("hub"))
     pairs = (
-        shared.select("key", "id").join(hubs, "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+        shared.select("key", "id").join(hubs, "key").where("id != hub")
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     )
     return (
@@ -184,19 +213,21 @@ def _open_pairs(shared: DataFrame, named: DataFrame, classes: DataFrame) -> Data
     """Close pairs of classes that share a key but no group yet.
 
     Of each key, only members outside its largest group are compared with the
-    other groups, so a large group of near copies costs nothing more.
+    other groups, so a large group of near copies costs nothing more. A pair
+    comes from the first chunk whose keys it shares.
     """
     member = shared.select("key", "id").join(named.select("id", "component_id"), "id")
     groups = member.groupBy("key", "component_id").agg(F.count("*").alias("size"))
     main = groups.groupBy("key").agg(F.max_by("component_id", F.struct("size", "component_id")).alias("main"), F.count("*").alias("groups"))
     member = (
         member.join(main.where("groups > 1").drop("groups"), "key")
-        .join(classes.select("id", "n_shingles", "signature"), "id")
+        .join(classes.select("id", "n_shingles", *_NUMBERS), "id")
     )
     x, y = member.where("component_id != main").alias("x"), member.alias("y")
+    chunk = F.floor(F.shiftright("x.key", 48) / math.comb(CHUNK, CHUNK_ERRORS)).cast("int")
     return (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component_id") != F.col("y.component_id"))
-               & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))) & _close("x", "y"))
+               & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))) & _close("x", "y") & _none_before("x", "y", chunk))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
 
