@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataforge.llm import decontamination, fingerprints, importance, main_text, near_duplicates, packing, sharding, tokens, token_store, toxicity, url_filter, warc
-from strataforge.session import scratch_path
+from strataforge.session import scratch_path, store
 
 #: Hosts (with their subdomains) and paths that are allowed or blocked whatever the classifier says.
 URL_RULES = [
@@ -53,9 +53,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     and refers_to (the page that holds the payload of a revisit)."""
     path = scratch_path(spark, "archives")
     warc.write_warc(_table(spark, folder, "pages"), path, "2026-01-01T00:00:00Z")
-    records = warc.read_warc(spark, path).select(
+    # The payloads are read once, for their sizes and digests.
+    records = store(warc.read_warc(spark, path).select(
         F.col("id").cast("long").alias("page_id"), "record_type", F.col("refers_to").cast("long").alias("refers_to"), "digest",
-        F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("own_digest"))
+        F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("own_digest")), "archived-records")
     payloads = records.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("bytes").alias("full_bytes"), F.col("own_digest").alias("full_digest"))
     revisits = records.where("record_type = 'revisit'").join(payloads, "refers_to")

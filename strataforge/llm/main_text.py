@@ -27,8 +27,10 @@ h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section
 #: Elements that can hold the content of a page.
 SECTIONS = frozenset("html body main article section div table tbody td center".split())
 #: Elements that never hold it.
-DROPPED = frozenset("""head script style noscript template nav aside footer form menu iframe object svg math canvas audio video
-select button textarea dialog""".split())
+DROPPED = frozenset("""head title script style noscript template nav aside footer menu iframe object svg math canvas audio video
+select button textarea label legend dialog""".split())
+#: Elements of a page's head. Any other one ends it.
+IN_HEAD = frozenset("head title base basefont bgsound link meta noscript script style template".split())
 #: Words in a class, id or role that hint at other parts of a page.
 MARKS = frozenset("""ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner
 nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar sidebars rail complementary widget widgets
@@ -65,8 +67,9 @@ def main_text(html: Column) -> Column:
     Nothing inside the chosen section is cut or dropped but hidden parts, those
     named in `DROPPED` and those marked by `MARKS`. A marked part stays if it
     holds an article, the main element or most of the dense text, and if the
-    mark is only part of a name, also with any dense text or the title. A null page, or one without text, gives an empty
-    string. Broken markup is read as far as it goes.
+    mark is only part of a name, also with any dense text or the title. A form
+    counts as marked. A null page, or one without text, gives an empty string.
+    Broken markup is read as far as it goes.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -171,6 +174,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if self.places["head"] and tag not in IN_HEAD and not self.places["noscript"]:
+            self._end(("head",), ())
         if tag in BLOCKS:
             self.end_line()
         elif tag in ("br", "td", "th"):
@@ -182,6 +187,8 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             return
         hidden, mark = self._judge(tag, attrs) if attrs and not self.dropping else (False, 0)
+        if tag == "form":  # some sites put the whole page into one
+            mark = 2
         # Inline elements matter only if they are marked, or to tell the end tags of a marked one and of those in it apart.
         if not (tag in BLOCKS or tag in SECTIONS or tag in DROPPED or self.places[tag] or hidden or mark):
             return

@@ -59,7 +59,8 @@ def pack_documents(
     repeated id; an empty table gives no pieces.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = store(texts.mapInArrow(_cutter(tokenizer, end_id, capacity), _PIECE), "token-pieces")
+    all_pieces = store(texts.mapInArrow(_cutter(tokenizer, end_id, capacity), _PIECE), "token-pieces")
+    pieces = all_pieces.where(F.col("length") < capacity)
     group = F.pmod(F.xxhash64("id", "start"), F.lit(RANK_GROUPS))
     spark = docs.sparkSession
 
@@ -70,7 +71,8 @@ def pack_documents(
     for length, rank_group, n in cells:
         before.append((length, rank_group, histogram.get(length, 0)))
         histogram[length] = histogram.get(length, 0) + n
-    slots = _slots(shortest_pack_first(histogram, capacity))
+    patterns = shortest_pack_first(histogram, capacity)
+    slots = _slots(patterns)
 
     ranked = pieces.withColumn("rank_group", group).withColumn(
         "rank", F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("id", "start")) - 1)
@@ -78,12 +80,14 @@ def pack_documents(
         F.broadcast(spark.createDataFrame(before, "length int, rank_group long, before long")), ["length", "rank_group"]
     ).withColumn("rank", F.col("rank") + F.col("before"))
     slots = F.broadcast(spark.createDataFrame(slots, "slot_length int, from_rank long, to_rank long, sequence long, offset long"))
-    return ranked.join(
+    rests = ranked.join(
         slots, (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
-    ).select(
-        F.col("id").alias(id_col), "start", F.col("length").cast("long").alias("length"), "doc_tokens", "token_ids",
-        (F.col("sequence") + F.col("rank") - F.col("from_rank")).alias("sequence_id"), "offset",
-    )
+    ).withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("from_rank"))
+    # A full piece is a sequence of its own and stays where it is. The stored table gives it the same number each time.
+    used = sum(count for count, _ in patterns)
+    full = all_pieces.where(F.col("length") == capacity).withColumns({"sequence_id": F.monotonically_increasing_id() + used, "offset": F.lit(0).cast("long")})
+    columns = ["id", "start", "length", "doc_tokens", "token_ids", "sequence_id", "offset"]
+    return rests.select(columns).unionByName(full.select(columns)).withColumn("length", F.col("length").cast("long")).withColumnRenamed("id", id_col)
 
 
 def _slots(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int, int]]:

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that a task's process remembers.
-REMEMBERED = 400_000
+#: Words met lately that a task's process remembers, twice at most.
+REMEMBERED = 200_000
+#: Texts that the tokenizer gets at once.
+_TOGETHER = 5_000
+#: Characters that stand at the end of many words and are no part of them.
+_MARKS = ".,;:!?)]}\"'"
+#: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 _encoders: dict[int, Encoder] = {}
 
@@ -30,16 +37,23 @@ def encoder(content: str) -> Encoder:
     return _encoders[key]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     A byte-level tokenizer never joins characters across a space that stands
-    between two words. Its ids are therefore looked up word by word, and the
-    tokenizer itself only sees words that are new. Texts with other white
-    space beside a space, and other kinds of tokenizer, take the direct way.
+    between two words, nor letters and the marks after them. Its ids are
+    therefore looked up word by word, and the tokenizer itself only sees words
+    that are new. Texts with other white space beside a space, and other kinds
+    of tokenizer, take the direct way.
     """
 
     def __init__(self, content: str):
+        # Spark already runs as many tasks as there are cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         model = json.loads(content)
         split = model.get("pre_tokenizer") or {}
@@ -48,7 +62,9 @@ class Encoder:
             and not model.get("normalizer") and not model.get("post_processor")
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in model["added_tokens"])
         )
+        self.added = [t["content"] for t in model["added_tokens"]]
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens around it. A null is
@@ -58,13 +74,7 @@ class Encoder:
             return self._direct(texts)
         split = [text.split(" ") for text in texts]
         heads = self._direct([words[0] for words in split])
-        new = set().union(*(words[1:] for words in split)) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*(words[1:] for words in split))
-        new = list(new)
-        for word, ids in zip(new, self._direct([f" {word}" for word in new])):
-            self.known[word] = None if not word or word[0].isspace() else ids
+        self._learn(set().union(*(words[1:] for words in split)))
         out = []
         for text, words, head in zip(texts, split, heads):
             try:
@@ -73,5 +83,39 @@ class Encoder:
                 out += self._direct([text])
         return out
 
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that all these words are known, as they stand after a space."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        bare = {}
+        for word in words - self.known.keys():
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
+            stem = word.rstrip(_MARKS)
+            if stem and stem != word and stem[-1].isalpha() and not any(token in word for token in self.added):
+                bare[word] = stem
+            else:
+                bare[word] = word
+        stems = set(bare.values()) - self.known.keys()
+        plain = [stem for stem in stems if stem.isalpha() and stem not in self.added]
+        tokenize = self.tokenizer.model.tokenize
+        for stem in plain:
+            written = f" {stem}".encode().decode("latin-1").translate(_BYTES)
+            self.known[stem] = _packed([token.id for token in tokenize(written)])
+        others = list(stems.difference(plain))
+        for stem, ids in zip(others, self._direct([f" {stem}" for stem in others])):
+            self.known[stem] = None if not stem or stem[0].isspace() else ids
+        ends = list({word[len(stem) :] for word, stem in bare.items() if word != stem})
+        ends = dict(zip(ends, self._direct(ends)))
+        for word, stem in bare.items():
+            if word != stem:
+                ids = self.known[stem]
+                self.known[word] = None if ids is None else ids + ends[word[len(stem) :]]
+
     def _direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out = []
+        for at in range(0, len(texts), _TOGETHER):
+            encodings = self.tokenizer.encode_batch_fast(texts[at : at + _TOGETHER], add_special_tokens=False)
+            out += [_packed(encoding.ids) for encoding in encodings]
+        return out

@@ -35,10 +35,10 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
         F.coalesce(payload_col, F.lit("")).alias("payload"),
     ).withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256))
     large = F.octet_length("payload") >= MIN_REVISIT_BYTES
-    first = (
+    # Stored, so that Spark knows its size: a small one is sent to the payloads, not they to it.
+    first = store(
         rows.where(large & F.col("number").isNotNull()).groupBy("digest")
-        .agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
+        .agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     rows = rows.join(first, "digest", "left").withColumn("revisit", F.coalesce(large & (F.col("number") != F.col("first")), F.lit(False)))
     block = F.concat(F.lit(_HTTP), F.when(F.col("revisit"), "").otherwise(F.col("payload")))
     record = F.concat(
@@ -68,26 +68,27 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("part"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"), "value")
     head = F.substring_index("value", _END, 1)
-    parts = store(parts.withColumns({
+    parts = parts.withColumns({
         "size": F.octet_length("value").cast("long"), "head_size": (F.octet_length(head) + len(_END)).cast("long"),
         "content_size": F.regexp_extract(head, r"(?im)^Content-Length:[ \t]*(\d{1,15})", 1).try_cast("long"),
-    }), "warc-parts")
-    reached = parts.select("file", "block", "part", "size", "head_size", "content_size").groupBy("file").applyInPandas(
-        _reached, "part long, record long, parts long")
+    })
+    # Only places and sizes are brought together and stored; the payloads are read again for the records that count.
+    reached = store(parts.select("file", "block", "part", "size", "head_size", "content_size").groupBy("file").applyInPandas(
+        _reached, "part long, record long, parts long"), "warc-records")
     found = parts.select("part", "value").join(reached, "part")
     torn = found.where("parts > 1").groupBy("record").agg(F.array_sort(F.collect_list(F.struct("part", "value"))).alias("all"))
     records = found.where("parts = 1").select("value").unionByName(
         torn.select(F.array_join(F.transform("all", lambda x: x["value"]), MAGIC).alias("value")))
 
     head = F.substring_index("value", _END, 1)
-    header = lambda name: F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*<?(?:urn:record:|sha256:)?([^\r\n>]*)", 1), F.lit(""))
+    header = lambda name, start="", stop="": F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*{start}([^\r\n{stop}]*)", 1), F.lit(""))
     data = F.col("value").cast("binary")
     records = records.withColumn("head", head).withColumn(
         "content", F.substring(data, F.octet_length("head") + len(_END) + 1, header("Content-Length").cast("int")))
     http = F.octet_length(F.substring_index(F.col("content").cast("string"), _END, 1)) + len(_END)
     return records.select(
-        header("WARC-Record-ID").alias("id"), header("WARC-Target-URI").alias("url"), header("WARC-Type").alias("record_type"),
-        header("WARC-Refers-To").alias("refers_to"), header("WARC-Payload-Digest").alias("digest"),
+        header("WARC-Record-ID", "<(?:urn:record:)?", ">").alias("id"), header("WARC-Target-URI").alias("url"), header("WARC-Type").alias("record_type"),
+        header("WARC-Refers-To", "<(?:urn:record:)?", ">").alias("refers_to"), header("WARC-Payload-Digest", "(?:sha256:)?").alias("digest"),
         F.when(header("Content-Type").startswith("application/http"), F.substring(F.col("content"), http + 1, F.lit(2**31 - 1)))
         .otherwise(F.col("content")).alias("payload"),
     )

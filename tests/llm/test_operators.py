@@ -178,6 +178,18 @@ def test_main_text():
     assert main_text.extract_text("<nav>only a menu</nav>") == ""
 
 
+def test_main_text_with_an_open_head_or_inside_a_form():
+    story = ("A long sentence with many words that tells about things. " * 4).strip()
+    body = f"<h1>Title</h1><p>{story}</p><p>{story}</p>"
+    login = "<form><label>Name</label><input><p>Sign in here</p><button>Go</button></form>"
+    for page in (
+        f"<html><head><title>Site</title><meta charset=utf-8><body>{body}</body>", f"<head><title>Site</title><style>p {{}}</style><div>{body}</div>",
+        f"<title>Site</title>{body}", f"<body><form action=/><nav>Menu</nav><div>{body}</div><input></form></body>",
+        f"<body><form><article>{body}</article></form></body>", f"<form>{login}<main>{body}</main></form>", f"<body><article>{body}{login}</article>{login}",
+    ):
+        assert main_text.extract_text(page).split("\n") == ["Title", story, story], page
+
+
 def test_main_text_with_omitted_end_tags():
     story = "A long sentence with many words that tells about things. " * 4
     lines = [f"{i} {story}".strip() for i in range(3)]
@@ -275,3 +287,14 @@ def test_resampling_prefers_the_target(spark):
     everything = importance.fit_resampler(data.limit(0), data.select("doc_id").limit(0))
     assert everything.judge(data).where("selected").count() >= 800
 
+
+
+def test_word_by_word_ids_are_those_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    encoder = tokens.Encoder(tokens.definition())
+    whole = Tokenizer.from_str(tokens.definition())
+    parts = ["a", "dog's", "'s", "é", "über", "日本", "1.5", "...", "end.", "end.\n", "\t", "", "<|", "|>.", "'", "(b)", "\u0301", "ⅷ", "²", "🙂", "\u3000", *encoder.added]
+    texts = [" ".join("".join(RNG.choice(parts, RNG.integers(1, 4))) for _ in range(5)) for _ in range(2000)]
+    for i in range(0, len(texts), 20):
+        for text, ids in zip(texts[i : i + 20], encoder.encode(texts[i : i + 20])):
+            assert ids == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
