@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-import struct
+from struct import pack
 
 from tokenizers import Tokenizer
 
 #: Words met lately that a task's process remembers, twice at most.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Texts that the tokenizer gets at once.
 _TOGETHER = 5_000
 #: Characters that stand at the end of many words and are no part of them.
@@ -37,10 +37,6 @@ def encoder(content: str) -> Encoder:
     return _encoders[key]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -74,7 +70,7 @@ class Encoder:
             return self._direct(texts)
         split = [text.split(" ") for text in texts]
         heads = self._direct([words[0] for words in split])
-        self._learn(set().union(*(words[1:] for words in split)))
+        self._learn(set().union(*(words[1:] for words in split)), any(token in text for token in self.added for text in texts))
         out = []
         for text, words, head in zip(texts, split, heads):
             try:
@@ -83,39 +79,45 @@ class Encoder:
                 out += self._direct([text])
         return out
 
-    def _learn(self, words: set[str]) -> None:
-        """Make sure that all these words are known, as they stand after a space."""
+    def _learn(self, words: set[str], whole: bool) -> None:
+        """Make sure that all these words are known, as they stand after a
+        space. Unless they are to be taken whole, marks at their ends are
+        looked up apart."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        bare = {}
-        for word in words - self.known.keys():
-            if word in self.older:
-                self.known[word] = self.older[word]
-                continue
-            stem = word.rstrip(_MARKS)
-            if stem and stem != word and stem[-1].isalpha() and not any(token in word for token in self.added):
-                bare[word] = stem
+        known, older, tokenize = self.known, self.older, self.tokenizer.model.tokenize
+        marked, others = [], []
+        for word in words.difference(known):
+            ids = older.get(word)
+            if ids is not None:
+                known[word] = ids
+            elif word.isalpha() and not whole:
+                known[word] = self._letters(word, tokenize)
             else:
-                bare[word] = word
-        stems = set(bare.values()) - self.known.keys()
-        plain = [stem for stem in stems if stem.isalpha() and stem not in self.added]
-        tokenize = self.tokenizer.model.tokenize
-        for stem in plain:
-            written = f" {stem}".encode().decode("latin-1").translate(_BYTES)
-            self.known[stem] = _packed([token.id for token in tokenize(written)])
-        others = list(stems.difference(plain))
-        for stem, ids in zip(others, self._direct([f" {stem}" for stem in others])):
-            self.known[stem] = None if not stem or stem[0].isspace() else ids
-        ends = list({word[len(stem) :] for word, stem in bare.items() if word != stem})
+                stem = word.rstrip(_MARKS)
+                if whole or not stem.isalpha():
+                    others.append(word)
+                    continue
+                if stem not in known:
+                    known[stem] = older.get(stem) or self._letters(stem, tokenize)
+                marked.append((word, stem, word[len(stem) :]))
+        for word, ids in zip(others, self._direct([f" {word}" for word in others])):
+            known[word] = None if not word or word[0].isspace() else ids
+        ends = list({end for *_, end in marked})
         ends = dict(zip(ends, self._direct(ends)))
-        for word, stem in bare.items():
-            if word != stem:
-                ids = self.known[stem]
-                self.known[word] = None if ids is None else ids + ends[word[len(stem) :]]
+        for word, stem, end in marked:
+            known[word] = known[stem] + ends[end]
+
+    @staticmethod
+    def _letters(word: str, tokenize) -> bytes:
+        """The ids of a word of letters after a space."""
+        written = f"\u0120{word}" if word.isascii() else f" {word}".encode().decode("latin-1").translate(_BYTES)
+        ids = [token.id for token in tokenize(written)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         out = []
         for at in range(0, len(texts), _TOGETHER):
             encodings = self.tokenizer.encode_batch_fast(texts[at : at + _TOGETHER], add_special_tokens=False)
-            out += [_packed(encoding.ids) for encoding in encodings]
+            out += [pack(f"<{len(ids)}I", *ids) for ids in (encoding.ids for encoding in encodings)]
         return out
