@@ -34,6 +34,14 @@ CHUNK_ERRORS = 2
 MORE_VALUES = 64
 MAX_DISTANCE_OF_ALL = 42
 
+#: A key with so many members outside its largest group has too many pairs to be listed. Its members are compared in
+#: blocks instead, each of about so much weight: the shingles of a member and `MEMBER_WEIGHT` for itself.
+LISTED_OUTSIDERS = 16
+BLOCK_WEIGHT = 1 << 18
+MEMBER_WEIGHT = 256
+#: Columns of a block's incidence matrix that are held at once.
+_MATRIX_COLUMNS = 4096
+
 #: Chunks side by side in one number of the stored signature, 16 bits apart. There are `CHUNK` numbers for each three
 #: chunks, so that the same bits of different numbers belong to the same chunk; numbers with 16 of the other values follow.
 _SIDE = 3
@@ -63,7 +71,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared with a probability above 0.9999, more similar ones almost surely.
     Copies are one class from the start, groups of near copies meet at their
     best connected member first, and only documents that are still in
-    different groups are compared with each other, once a pair.
+    different groups are compared with each other: pair by pair where a key
+    has few of them, block by block where it has many.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = store(texts.mapInArrow(_sign, _SIGNATURE), "shingle-signatures")
@@ -79,8 +88,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     named = classes.select("set_a", "set_b", "id", F.col("id").alias("component_id"))
     named = store(_relabel(named, connected_components(_confirmed(_hub_pairs(shared, classes), sets))), "shingle-groups")
-    links = _confirmed(_open_pairs(shared, named, classes), sets)
-    named = _relabel(named, connected_components(_between_groups(links, named))).drop("id")
+    member = store(_open_members(shared, named, classes), "open-members")
+    listed = _between_groups(_confirmed(_open_pairs(member.where(f"outsiders < {LISTED_OUTSIDERS}"), classes), sets), named)
+    in_blocks = _block_links(member.where(f"outsiders >= {LISTED_OUTSIDERS}"), sets)
+    named = _relabel(named, connected_components(listed.unionByName(in_blocks))).drop("id")
 
     member = signed.join(named, ["set_a", "set_b"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
@@ -209,20 +220,29 @@ def _hub_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(shared: DataFrame, named: DataFrame, classes: DataFrame) -> DataFrame:
+def _open_members(shared: DataFrame, named: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of all keys that several groups share: key, id,
+    component_id, n_shingles and, of the key, its largest group (main), the
+    number of members outside it (outsiders) and the weights of these and of
+    all members."""
+    member = shared.select("key", "id").join(named.select("id", "component_id"), "id").join(classes.select("id", "n_shingles"), "id")
+    weight = F.sum(F.col("n_shingles") + MEMBER_WEIGHT)
+    groups = member.groupBy("key", "component_id").agg(F.count("*").alias("size"), weight.alias("weight"))
+    largest = F.max(F.struct("size", "component_id", "weight"))
+    keys = groups.groupBy("key").agg(largest.alias("main"), F.sum("size").alias("size"), F.sum("weight").alias("weight")).where("size > main.size")
+    return member.join(keys.select(
+        "key", F.col("main.component_id").alias("main"), (F.col("size") - F.col("main.size")).alias("outsiders"),
+        (F.col("weight") - F.col("main.weight")).alias("outside_weight"), "weight"), "key")
+
+
+def _open_pairs(member: DataFrame, classes: DataFrame) -> DataFrame:
     """Close pairs of classes that share a key but no group yet.
 
     Of each key, only members outside its largest group are compared with the
     other groups, so a large group of near copies costs nothing more. A pair
     comes from the first chunk whose keys it shares.
     """
-    member = shared.select("key", "id").join(named.select("id", "component_id"), "id")
-    groups = member.groupBy("key", "component_id").agg(F.count("*").alias("size"))
-    main = groups.groupBy("key").agg(F.max_by("component_id", F.struct("size", "component_id")).alias("main"), F.count("*").alias("groups"))
-    member = (
-        member.join(main.where("groups > 1").drop("groups"), "key")
-        .join(classes.select("id", "n_shingles", *_NUMBERS), "id")
-    )
+    member = member.select("key", "id", "component_id", "main").join(classes.select("id", "n_shingles", *_NUMBERS), "id")
     x, y = member.where("component_id != main").alias("x"), member.alias("y")
     chunk = F.floor(F.shiftright("x.key", 48) / math.comb(CHUNK, CHUNK_ERRORS)).cast("int")
     return (
@@ -232,6 +252,83 @@ def _open_pairs(shared: DataFrame, named: DataFrame, classes: DataFrame) -> Data
     )
 
 
+def _block_links(member: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups of keys with many outsiders: columns a, b.
+
+    The outsiders of a key and all its members are dealt into blocks, and each
+    task compares one block of either kind on full sets. A set travels once
+    for each block that it meets, not once for each pair, and only links that
+    join something new leave the task.
+    """
+    def blocks(weight: str) -> Column:
+        return F.ceil(F.col(weight) / BLOCK_WEIGHT)
+
+    def block(weight: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks(weight))
+
+    def others(weight: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(weight) - 1))
+
+    columns = ["key", "id", "component_id"]
+    outside = member.where("component_id != main").select(*columns, F.lit(True).alias("outside"), block("outside_weight").alias("i"), others("weight").alias("j"))
+    every = member.select(*columns, F.lit(False).alias("outside"), block("weight").alias("j"), others("outside_weight").alias("i"))
+    met = outside.unionByName(every).join(sets, "id").select("key", "i", "j", "outside", "component_id", "shingles")
+    return met.groupBy("key", "i", "j").applyInArrow(_links_of_blocks, "a long, b long")
+
+
+def _links_of_blocks(rows: pa.Table) -> pa.Table:
+    outside = rows.column("outside").to_numpy()
+    group = rows.column("component_id").to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+    sizes = np.array([len(x) for x in sets])
+    xs, ys = np.flatnonzero(outside), np.flatnonzero(~outside)
+    common = _common_counts([sets[i] for i in xs], [sets[i] for i in ys])
+    linked = 100 * common >= MIN_PERCENT * (sizes[xs][:, None] + sizes[ys] - common)
+    linked &= group[xs][:, None] != group[ys]
+    found = np.array(_spanning(linked), np.int64).reshape(-1, 2)
+    return pa.table({"a": group[xs][found[:, 0]], "b": group[ys][found[:, 1]]})
+
+
+def _common_counts(xs: list[np.ndarray], ys: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of `xs` has in common with each of `ys`."""
+    counts = np.zeros((len(xs), len(ys)), np.int64)
+    if not xs or not ys:
+        return counts
+    flat = [np.concatenate(side) for side in (xs, ys)]
+    owners = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (xs, ys)]
+    both = np.intersect1d(*flat)
+    places = [np.searchsorted(both, x) for x in flat]
+    kept = [np.flatnonzero(both[np.minimum(place, len(both) - 1)] == x) if len(both) else place[:0] for place, x in zip(places, flat)]
+    for start in range(0, len(both), _MATRIX_COLUMNS):
+        parts = []
+        for side, place, owner, keep in zip((xs, ys), places, owners, kept):
+            here = keep[(place[keep] >= start) & (place[keep] < start + _MATRIX_COLUMNS)]
+            part = np.zeros((len(side), min(_MATRIX_COLUMNS, len(both) - start)), np.float32)
+            part[owner[here], place[here] - start] = 1
+            parts.append(part)
+        counts += (parts[0] @ parts[1].T).astype(np.int64)
+    return counts
+
+
+def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) that connect all that the true cells connect,
+    without a circle."""
+    links, rows, columns = [], linked.any(axis=1), np.ones(linked.shape[1], bool)
+    for start in np.flatnonzero(rows):
+        open_rows = [start] if rows[start] else []
+        rows[start] = False
+        while open_rows:
+            row = open_rows.pop()
+            for column in np.flatnonzero(linked[row] & columns):
+                columns[column] = False
+                links.append((row, column))
+                more = np.flatnonzero(linked[:, column] & rows)
+                rows[more] = False
+                links += [(x, column) for x in more]
+                open_rows += more.tolist()
+    return links
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     both = (

@@ -53,19 +53,56 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(docs, texts, empty):
-    sets = [_shingles(t) for t in texts]
+def _groups(sets):
+    """The smallest index that each set reaches over links."""
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
             if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_duplicates_match_brute_force(docs, texts, empty):
+    sets = [_shingles(t) for t in texts]
     got = sorted(map(tuple, near_duplicates.near_duplicates(docs).collect()))
-    assert got == [(i, len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
+    assert got == [(i, len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, _groups(sets)))]
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_weight", [near_duplicates.BLOCK_WEIGHT, 5000])
+def test_near_duplicates_of_many_texts_with_one_passage(spark, monkeypatch, block_weight):
+    # Most pairs are just below the threshold, some reach it.
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", block_weight)
+    passage = _text(200)
+    texts = [f"{passage} {_text(int(n))}" for n in RNG.integers(22, 60, 120)]
+    texts += [_edited(t, 3) for t in texts[:10]]
+    sets = [_shingles(t) for t in texts]
+    want = _groups(sets)
+    assert 20 < len(set(want)) < 115
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == list(enumerate(want))
+
+
+def test_links_that_span_all_connected_cells():
+    for n in (1, 5, 30):
+        linked = RNG.random((n, n + 3)) < 1 / n
+        links = near_duplicates._spanning(linked)
+
+        def reach(pairs):
+            sets = [{("row", i)} for i in range(n)] + [{("column", j)} for j in range(n + 3)]
+            for i, j in pairs:
+                a, b = (next(s for s in sets if x in s) for x in (("row", i), ("column", j)))
+                if a is not b:
+                    a |= b
+                    sets.remove(b)
+            return sorted(map(sorted, sets))
+
+        assert all(linked[i, j] for i, j in links) and reach(links) == reach(np.argwhere(linked).tolist())
+        assert len(links) == 2 * n + 3 - len(reach(links))
+
+
 def test_near_duplicates_with_unlucky_signatures(spark):
     # Pairs at a similarity of 0.75 whose signatures happen to differ in 16 or 17 values.
     rows = []
