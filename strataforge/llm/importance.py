@@ -26,6 +26,8 @@ SMOOTHING = 0.1
 PRIOR = 20
 #: How many times a weight counts against the noise of the draw.
 SHARPNESS = 200.0
+#: The target model learns from so many target documents at most, whose ids are sent to every task.
+TARGET_SAMPLE = 50_000
 
 
 def ngram_counts(texts: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -59,12 +61,13 @@ def log_weights(docs: DataFrame, ratio: np.ndarray, text_col: str = "text", weig
     return docs.withColumn(weight_col, F.arrow_udf(by_slice(weigh), "double")(F.col(text_col)))
 
 
-def draw_key(weight: Column, id_: Column, seed: int = 0) -> Column:
-    """The log weight plus standard Gumbel noise. The k rows with the largest
-    keys are a weighted draw without replacement. The noise is a hash of the
-    id, so a rerun draws the same."""
+def draw_key(weight: Column, id_: Column, seed: int = 0, sharpness: float = SHARPNESS) -> Column:
+    """`sharpness` times the log weight, plus standard Gumbel noise. The k rows
+    with the largest keys are a draw without replacement in proportion to the
+    weights to the power of `sharpness`. The noise is a hash of the id, so a
+    rerun draws the same."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    return SHARPNESS * weight - F.log(-F.log(uniform))
+    return sharpness * weight - F.log(-F.log(uniform))
 
 
 def draw_threshold(keys: DataFrame, k: int, key_col: str = "key") -> float:
@@ -85,30 +88,42 @@ class Resampler:
 
     ratio: np.ndarray
     threshold: float
+    sharpness: float = SHARPNESS
 
     def judge(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add log_weight and selected to every row."""
         weighed = log_weights(docs, self.ratio, text_col)
-        return weighed.withColumn("selected", draw_key(F.col("log_weight"), F.col(id_col)) >= self.threshold)
+        return weighed.withColumn("selected", draw_key(F.col("log_weight"), F.col(id_col), sharpness=self.sharpness) >= self.threshold)
 
 
-def fit_resampler(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lost: float = 0.005) -> Resampler:
+def fit_resampler(
+    docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lost: float = 0.005,
+    k: int | None = None, sharpness: float = SHARPNESS, target_sample: int = TARGET_SAMPLE,
+) -> Resampler:
     """Fit both models and the size of the draw.
 
-    The target model counts three quarters of the documents in `target_ids`,
-    the raw model all documents. The draw is as large as the number of
-    documents whose weight reaches all but the share `lost` of the other
-    quarter. Without target documents everything is drawn.
+    Of the documents in `target_ids`, `target_sample` at most are used, chosen
+    by the hash of their id. The target model counts three quarters of them,
+    the raw model all documents. `k` documents are drawn. Without `k`, the draw
+    is as large as the number of documents whose weight reaches all but the
+    share `lost` of the other quarter. Without target documents everything is
+    drawn.
     """
-    ids = target_ids.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(4)))
+    ids = target_ids.select(F.col(id_col).alias("id")).dropna().distinct().orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(target_sample)
+    ids = F.broadcast(store(ids.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(4))), "target-ids"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     target = ngram_counts(texts.join(ids.where("fold > 0"), "id"))
     ratio = log_ratio(target, ngram_counts(texts))
-    weights = store(log_weights(texts, ratio).select("id", "log_weight", draw_key(F.col("log_weight"), F.col("id")).alias("key")), "importance-weights")
-    floor = weights.join(ids.where("fold = 0"), "id").agg(F.percentile_approx("log_weight", lost, 10_000)).first()[0]
-    if floor is None or not target.any():
-        return Resampler(ratio, -math.inf)
-    return Resampler(ratio, draw_threshold(weights, weights.where(F.col("log_weight") >= floor).count()))
+    if not target.any():
+        return Resampler(ratio, -math.inf, sharpness)
+    key = draw_key(F.col("log_weight"), F.col("id"), sharpness=sharpness)
+    weights = store(log_weights(texts, ratio).select("id", "log_weight", key.alias("key")), "importance-weights")
+    if k is None:
+        floor = weights.join(ids.where("fold = 0"), "id").agg(F.percentile_approx("log_weight", lost, 10_000)).first()[0]
+        if floor is None:
+            return Resampler(ratio, -math.inf, sharpness)
+        k = weights.where(F.col("log_weight") >= floor).count()
+    return Resampler(ratio, draw_threshold(weights, k), sharpness)
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

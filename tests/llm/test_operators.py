@@ -324,6 +324,17 @@ def test_resampling_prefers_the_target(spark):
     everything = importance.fit_resampler(data.limit(0), data.select("doc_id").limit(0))
     assert everything.judge(data).where("selected").count() >= 800
 
+    fixed = importance.fit_resampler(data, data.where("doc_id % 4 > 0 AND doc_id < 400").select("doc_id"), k=37, target_sample=200)
+    assert fixed.judge(data).where("selected").count() == 37
+
+
+def test_documents_are_drawn_as_often_as_their_weights_say(spark):
+    # The one with the largest key of each three, whose weights are 1, 2 and 4.
+    rows = spark.range(30_000).withColumn("weight", F.log(F.pow(F.lit(2.0), F.col("id") % 3)))
+    drawn = rows.withColumn("key", importance.draw_key(F.col("weight"), F.col("id"), seed=3, sharpness=1.0)).groupBy(F.floor(F.col("id") / 3)).agg(
+        F.max_by(F.col("id") % 3, "key").alias("which"))
+    share = {r["which"]: r["count"] / 10_000 for r in drawn.groupBy("which").count().collect()}
+    assert [round(share[i] * 7 - 2**i, 1) for i in range(3)] == pytest.approx([0, 0, 0], abs=0.15)
 
 
 def test_word_by_word_ids_are_those_of_the_tokenizer(monkeypatch):
