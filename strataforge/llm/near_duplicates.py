@@ -83,7 +83,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     shared = store(_shared_keys(classes), "shared-signature-keys")
     sets = store(
-        texts.join(shared.select("id").distinct(), "id").mapInArrow(_shingles, "id long, shingles binary"), "shingle-sets"
+        texts.join(shared.select("id").distinct(), "id").mapInArrow(_shingles, "id long, shingles array<long>"), "shingle-sets"
     )
 
     named = classes.select("set_a", "set_b", "id", F.col("id").alias("component_id"))
@@ -141,8 +141,8 @@ def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         shingles, first = _distinct_shingles(part.column("text"))
-        sets = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+        sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([part.column("id"), sets], ["id", "shingles"])
 
 
 def _shared_keys(classes: DataFrame) -> DataFrame:
@@ -279,7 +279,7 @@ def _block_links(member: DataFrame, sets: DataFrame) -> DataFrame:
 def _links_of_blocks(rows: pa.Table) -> pa.Table:
     outside = rows.column("outside").to_numpy()
     group = rows.column("component_id").to_numpy()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+    sets = [x.values.to_numpy() for x in rows.column("shingles")]
     sizes = np.array([len(x) for x in sets])
     xs, ys = np.flatnonzero(outside), np.flatnonzero(~outside)
     common = _common_counts([sets[i] for i in xs], [sets[i] for i in ys])
@@ -330,24 +330,18 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The pairs whose full shingle sets are similar enough.
+
+    Spark compares the sets itself: batches of pairs with both their sets
+    would take much memory on the way to Python.
+    """
     both = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     )
-    return both.mapInArrow(_similar, "a long, b long")
-
-
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for x, y in zip(batch.column("of_a"), batch.column("of_b")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.concatenate((x, y))
-            both.sort()
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            linked.append(100 * common >= MIN_PERCENT * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    # The sizes of both sets together are those of their union and of what they have in common.
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return both.where(common * (100 + MIN_PERCENT) >= (F.size("of_a") + F.size("of_b")) * MIN_PERCENT).select("a", "b")
 
 
 def _between_groups(links: DataFrame, named: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def test_near_duplicates_of_many_texts_with_one_passage(spark, monkeypatch, bloc
     assert sorted((r.doc_id, r.component_id) for r in got) == list(enumerate(want))
 
 
+def test_pairs_at_the_threshold_are_confirmed_without_python(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3]), (3, [1, 2, 5])], "id long, shingles array<long>")
+    linked = near_duplicates._confirmed(spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long"), sets)
+    assert linked.collect() == [(1, 2)]
+    assert "InArrow" not in linked._jdf.queryExecution().toString()
+
+
 def test_links_that_span_all_connected_cells():
     for n in (1, 5, 30):
         linked = RNG.random((n, n + 3)) < 1 / n
