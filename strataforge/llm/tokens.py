@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from struct import pack
 
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ REMEMBERED = 300_000
 #: Texts that the tokenizer gets at once.
 _TOGETHER = 5_000
 #: Characters that stand at the end of many words and are no part of them.
-_MARKS = ".,;:!?)]}\"'"
+_MARKS = string.punctuation
 #: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others as characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
@@ -59,65 +60,78 @@ class Encoder:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in model["added_tokens"])
         )
         self.added = [t["content"] for t in model["added_tokens"]]
-        self.known: dict[str, bytes | None] = {}
+        self.known = _Words(self)
         self.older: dict[str, bytes | None] = {}
+        self.ends: dict[str, bytes] = {}
+        self.whole = False
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens around it. A null is
         an empty text."""
         texts = [text or "" for text in texts]
         if not self.by_word:
-            return self._direct(texts)
+            return self.direct(texts)
+        if len(self.known) > REMEMBERED:
+            self.known, self.older, self.ends = _Words(self), self.known, {}
+        self.whole = any(token in text for token in self.added for text in texts)
         split = [text.split(" ") for text in texts]
-        heads = self._direct([words[0] for words in split])
-        self._learn(set().union(*(words[1:] for words in split)), any(token in text for token in self.added for text in texts))
-        out = []
-        for text, words, head in zip(texts, split, heads):
+        out, ids_of = [], self.known.__getitem__
+        for text, words, head in zip(texts, split, self.direct([words[0] for words in split])):
             try:
-                out.append(head + b"".join(map(self.known.__getitem__, words[1:])))
+                out.append(head + b"".join(map(ids_of, words[1:])))
             except TypeError:  # white space on both sides of a space
-                out += self._direct([text])
+                out += self.direct([text])
         return out
 
-    def _learn(self, words: set[str], whole: bool) -> None:
-        """Make sure that all these words are known, as they stand after a
-        space. Unless they are to be taken whole, marks at their ends are
-        looked up apart."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        known, older, tokenize = self.known, self.older, self.tokenizer.model.tokenize
-        marked, others = [], []
-        for word in words.difference(known):
-            ids = older.get(word)
-            if ids is not None:
-                known[word] = ids
-            elif word.isalpha() and not whole:
-                known[word] = self._letters(word, tokenize)
-            else:
-                stem = word.rstrip(_MARKS)
-                if whole or not stem.isalpha():
-                    others.append(word)
-                    continue
-                if stem not in known:
-                    known[stem] = older.get(stem) or self._letters(stem, tokenize)
-                marked.append((word, stem, word[len(stem) :]))
-        for word, ids in zip(others, self._direct([f" {word}" for word in others])):
-            known[word] = None if not word or word[0].isspace() else ids
-        ends = list({end for *_, end in marked})
-        ends = dict(zip(ends, self._direct(ends)))
-        for word, stem, end in marked:
-            known[word] = known[stem] + ends[end]
-
-    @staticmethod
-    def _letters(word: str, tokenize) -> bytes:
-        """The ids of a word of letters after a space."""
-        written = f"\u0120{word}" if word.isascii() else f" {word}".encode().decode("latin-1").translate(_BYTES)
-        ids = [token.id for token in tokenize(written)]
+    def learn(self, word: str) -> bytes | None:
+        """The ids of a word as it stands after a space. Unless words are to
+        be taken whole, marks at its end and a second line are looked up
+        apart."""
+        if word in self.older:
+            return self.older[word]
+        if word.isalpha() and not self.whole:
+            return self._letters(word, "\u0120")
+        if not word or word[0].isspace():
+            return None
+        if not self.whole:
+            stem = word.rstrip(_MARKS)
+            if stem.isalpha():
+                return self.known[stem] + self._end(word[len(stem) :])
+            line, _, rest = word.partition("\n")
+            stem = rest.rstrip(_MARKS)
+            if stem.isalpha() and line.rstrip(_MARKS).isalpha():
+                end = rest[len(stem) :]
+                return self.known[line] + self._end("\n") + self._letters(stem, "") + (self._end(end) if end else b"")
+        return self.direct([f" {word}"])[0]
+
+    def _end(self, marks: str) -> bytes:
+        """The ids of what follows a word without a space."""
+        if marks not in self.ends:
+            self.ends[marks] = self.direct([marks])[0]
+        return self.ends[marks]
+
+    def _letters(self, word: str, before: str) -> bytes:
+        """The ids of a word of letters; `before` is the space before it as
+        the vocabulary writes it, if there is one."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+        ids = [token.id for token in self.tokenizer.model.tokenize(before + written)]
         return pack(f"<{len(ids)}I", *ids)
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
+    def direct(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts from the tokenizer itself."""
         out = []
         for at in range(0, len(texts), _TOGETHER):
             encodings = self.tokenizer.encode_batch_fast(texts[at : at + _TOGETHER], add_special_tokens=False)
             out += [pack(f"<{len(ids)}I", *ids) for ids in (encoding.ids for encoding in encodings)]
         return out
+
+
+class _Words(dict):
+    """The ids of words, learnt when a word is first looked up."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes | None:
+        self[word] = ids = self.encoder.learn(word)
+        return ids

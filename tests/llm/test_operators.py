@@ -168,6 +168,22 @@ def test_encoder_equals_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_with_marks_and_line_breaks_are_looked_up():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model, self.texts = tokenizer, tokenizer.model, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    text = " ".join(f"{a}{b}" for a, b in zip(WORDS, ["", "$$$", ".***", f".\n{WORDS[0]}", f"\n{WORDS[1]}&&&"] * 80))
+    encoder = tokens.Encoder(tokens.definition())
+    encoder.tokenizer = counted = Counted(encoder.tokenizer)
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == counted.tokenizer.encode(text, add_special_tokens=False).ids
+    assert counted.texts < 10
+
+
 def _encoded(texts, end):
     encoding = Tokenizer.from_str(tokens.definition()).encode_batch([t or "" for t in texts], add_special_tokens=False)
     return [[*e.ids, end] for e in encoding]
