@@ -8,7 +8,7 @@ and the differences in length are calibrated to a probability.
 
 from __future__ import annotations
 
-from collections import Counter
+from heapq import nsmallest
 
 import numpy as np
 import zstandard
@@ -47,14 +47,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
         .join(F.broadcast(chosen), "id").select("text", "label").distinct().toPandas().sort_values(["text", "label"])
     )
-    return ToxicityModel([_words(t) for t in rows["text"]], rows["label"].to_numpy())
+    return ToxicityModel(rows["text"].tolist(), rows["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """Add the probability that a text is toxic to every row, from its whole
     text. A null or blank text is scored as one without toxic windows. A column
     named `score_col` is replaced."""
-    scored = by_slice(lambda texts: model.scores([_words(t) for t in texts.to_pylist()]))
+    scored = by_slice(lambda texts: model.scores(texts.to_pylist()))
     return docs.withColumn(score_col, F.arrow_udf(scored, "double")(F.col(text_col)))
 
 
@@ -63,38 +63,43 @@ def _words(text: str | None) -> list[str]:
 
 
 class ToxicityModel:
-    """The two dictionaries and the calibration of length differences."""
+    """The two dictionaries and the calibration of length differences.
 
-    def __init__(self, texts: list[list[str]], labels: np.ndarray):
+    While it learns, every different word is in memory once; a document is an
+    array of the numbers of its words.
+    """
+
+    def __init__(self, texts: list[str], labels: np.ndarray):
         self.weights = None
         self.base = float(labels.mean()) if len(labels) else 0.0
         if 0 < self.base < 1:
+            words, docs = _numbered(texts)
             # Each half is measured with dictionaries of the other one, so that the calibration sees unknown texts.
             half = np.arange(len(texts)) % 2
             features = np.empty((len(texts), 4))
             for part in (0, 1):
-                self._learn([t for t, h in zip(texts, half) if h != part], labels[half != part])
+                self._learn(words, [d for d, h in zip(docs, half) if h != part], labels[half != part])
                 features[half == part] = self._features([t for t, h in zip(texts, half) if h == part])
-            self._learn(texts, labels)
+            self._learn(words, docs, labels)
             self.weights = _logistic(features, labels)
 
-    def scores(self, texts: list[list[str]]) -> np.ndarray:
+    def scores(self, texts: list[str | None]) -> np.ndarray:
         if self.weights is None:
             return np.full(len(texts), self.base)
         return 1 / (1 + np.exp(-(self._features(texts) @ self.weights[1:] + self.weights[0])))
 
-    def _learn(self, texts: list[list[str]], labels: np.ndarray) -> None:
-        toxic = [set(t) for t, label in zip(texts, labels) if label]
-        ordinary = [set(t) for t, label in zip(texts, labels) if not label]
-        common = Counter(word for words in ordinary for word in words)
+    def _learn(self, words: list[str], docs: list[np.ndarray], labels: np.ndarray) -> None:
+        toxic, ordinary = ([d for d, label in zip(docs, labels) if label == kind] for kind in (1, 0))
+        counts = np.bincount(np.concatenate(ordinary), minlength=len(words)) if ordinary else np.zeros(len(words), int)
+        common = nsmallest(COMMON_WORDS, np.flatnonzero(counts), key=lambda i: (-counts[i], words[i]))
         # The most frequent ones come last, where a match costs least.
-        self.ordinary = "".join(f" {w}" for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS][::-1]).encode()
-        self.toxic = "".join(_typical(toxic, ordinary)[::-1]).encode() + self.ordinary
+        self.ordinary = "".join(f" {words[i]}" for i in common[::-1]).encode()
+        self.toxic = "".join(_typical(words, toxic, ordinary)[::-1]).encode() + self.ordinary
 
-    def _features(self, texts: list[list[str]]) -> np.ndarray:
+    def _features(self, texts: list[str | None]) -> np.ndarray:
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         out = np.zeros((len(texts), 4))
-        for i, words in enumerate(texts):
+        for i, words in enumerate(map(_words, texts)):
             gains = []
             for at in range(0, len(words), WINDOW_WORDS):
                 window = f" {' '.join(words[at : at + WINDOW_WORDS])} ".encode()
@@ -106,17 +111,43 @@ class ToxicityModel:
         return out
 
 
+def _numbered(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+    """All different words, and for each text the numbers of those it has."""
+    numbers: dict[str, int] = {}
+    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in set(_words(text))], np.int32) for text in texts]
+    return list(numbers), docs
 
-def _typical(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
-    """Words and beginnings of words that mark toxic documents, the most
-    frequent and longest first; none begins with another."""
 
-    def strings(words: set[str]) -> set[str]:
-        return {f" {w} "[:n] for w in words for n in PREFIX_CHARS if n <= len(w) + 2} | {f" {w} " for w in words if len(w) > 2}
+def _documents(docs: list[np.ndarray], group: np.ndarray, n_groups: int) -> np.ndarray:
+    """How many documents have a word of each group. Words of group -1 don't count."""
+    if not docs or not n_groups:
+        return np.zeros(n_groups, int)
+    groups = group[np.concatenate(docs)]
+    pairs = (np.repeat(np.arange(len(docs)), [len(d) for d in docs]) * n_groups + groups)[groups >= 0]
+    return np.bincount(np.unique(pairs) % n_groups, minlength=n_groups)
 
-    found = Counter(s for words in toxic for s in strings(words))
-    found = {s: n for s, n in found.items() if n >= max(4, MIN_SHARE * len(toxic))}
-    usual = Counter(s for words in ordinary for s in strings(words) if s in found)
+
+def _typical(words: list[str], toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> list[str]:
+    """Words and beginnings of words that mark toxic documents, the most
+    frequent and longest first; none begins with another."""
+    least = max(4, MIN_SHARE * len(toxic))
+    found: dict[str, int] = {}
+    usual: dict[str, int] = {}
+    left = range(len(words))
+    # A string is at most as frequent as its beginning, so only words with a frequent one are tried at the next length.
+    for n in (*PREFIX_CHARS, None):
+        strings: dict[str, int] = {}
+        group = np.full(len(words), -1)
+        for i in left:
+            word = f" {words[i]} "
+            if len(word) >= (n or PREFIX_CHARS.stop):
+                group[i] = strings.setdefault(word[:n], len(strings))
+        counts = _documents(toxic, group, len(strings))
+        group[group >= 0] = np.where(counts >= least, np.arange(len(strings)), -1)[group[group >= 0]]
+        left = np.flatnonzero(group >= 0)
+        for s, in_toxic, in_ordinary in zip(strings, counts.tolist(), _documents(ordinary, group, len(strings)).tolist()):
+            if in_toxic >= least:
+                found[s], usual[s] = in_toxic, in_ordinary
     share = len(toxic) / max(1, len(ordinary))
     chosen: list[str] = []
     for s, n in sorted(found.items(), key=lambda x: (-x[1], -len(x[0]), x[0])):

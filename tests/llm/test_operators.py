@@ -3,6 +3,7 @@ labels, on small rows made up here. The rows include nulls, empty texts,
 copies, repeated ids and columns whose names clash with internal ones."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -336,6 +337,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.score_toxicity(data, none).agg(F.max("toxicity")).first()[0] == 0
 
 
+def test_toxicity_model_learns_in_little_memory():
+    # Invented insults mark the toxic texts.
+    texts = [_text(3000) + (" grumbleface" if i % 3 == 0 else "") for i in range(150)]
+    labels = np.array([int(i % 3 == 0) for i in range(150)])
+    tracemalloc.start()
+    model = toxicity.ToxicityModel(texts, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert b"grumbleface" in model.toxic and b"grumbleface" not in model.ordinary
+    assert peak < 2 * sum(map(len, texts))
+
+
 def test_resampling_prefers_the_target(spark):
     rows = [(i, _text(50) if i % 4 else " ".join(f"{w}###" for w in _text(50).split())) for i in range(800)]
     data = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")
