@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Sequence
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words met lately that a task's process remembers, twice at most.
@@ -61,7 +64,7 @@ class Encoder:
         )
         self.added = [t["content"] for t in model["added_tokens"]]
         self.known = _Words(self)
-        self.older: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes] = {}
         self.ends: dict[str, bytes] = {}
         self.whole = False
 
@@ -74,26 +77,30 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known, self.older, self.ends = _Words(self), self.known, {}
         self.whole = any(token in text for token in self.added for text in texts)
-        split = [text.split(" ") for text in texts]
-        out, ids_of = [], self.known.__getitem__
-        for text, words, head in zip(texts, split, self.direct([words[0] for words in split])):
+        heads, spaces, tails = zip(*(text.partition(" ") for text in texts)) if texts else ((), (), ())
+        words = pc.split_pattern(pa.array([tail if space else None for space, tail in zip(spaces, tails)], pa.large_string()), " ")
+        # Each different word is looked up once, however often the texts have it.
+        numbered = words.flatten().dictionary_encode()
+        ids = list(map(self.known.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False)))
+        places, bounds = numbered.indices.to_numpy().tolist(), words.offsets.to_pylist()
+        out = []
+        for text, head, start, stop in zip(texts, self.direct(heads), bounds, bounds[1:]):
             try:
-                out.append(head + b"".join(map(ids_of, words[1:])))
+                out.append(head + b"".join(map(ids.__getitem__, places[start:stop])))
             except TypeError:  # white space on both sides of a space
                 out += self.direct([text])
         return out
 
     def learn(self, word: str) -> bytes | None:
-        """The ids of a word as it stands after a space. Unless words are to
-        be taken whole, marks at its end and a second line are looked up
-        apart."""
-        if word in self.older:
-            return self.older[word]
-        if word.isalpha() and not self.whole:
-            return self._letters(word, "\u0120")
+        """The ids of a word as it stands after a space, or at the start of a
+        line if `word` ends with a space. Unless words are to be taken whole,
+        marks at its end and a second line are looked up apart, so that only
+        the letters have to be remembered."""
         if not word or word[0].isspace():
             return None
-        if not self.whole:
+        letters = word.isalpha() and not self.whole
+        inner = word[-1] == " "
+        if not (letters or inner or self.whole):
             stem = word.rstrip(_MARKS)
             if stem.isalpha():
                 return self.known[stem] + self._end(word[len(stem) :])
@@ -101,8 +108,12 @@ class Encoder:
             stem = rest.rstrip(_MARKS)
             if stem.isalpha() and line.rstrip(_MARKS).isalpha():
                 end = rest[len(stem) :]
-                return self.known[line] + self._end("\n") + self._letters(stem, "") + (self._end(end) if end else b"")
-        return self.direct([f" {word}"])[0]
+                return self.known[line] + self._end("\n") + self.known[f"{stem} "] + (self._end(end) if end else b"")
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._letters(word, "\u0120") if letters else self._letters(word[:-1], "") if inner else self.direct([f" {word}"])[0]
+        self.known[word] = ids
+        return ids
 
     def _end(self, marks: str) -> bytes:
         """The ids of what follows a word without a space."""
@@ -117,7 +128,7 @@ class Encoder:
         ids = [token.id for token in self.tokenizer.model.tokenize(before + written)]
         return pack(f"<{len(ids)}I", *ids)
 
-    def direct(self, texts: list[str]) -> list[bytes]:
+    def direct(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of texts from the tokenizer itself."""
         out = []
         for at in range(0, len(texts), _TOGETHER):
@@ -133,5 +144,4 @@ class _Words(dict):
         self.encoder = encoder
 
     def __missing__(self, word: str) -> bytes | None:
-        self[word] = ids = self.encoder.learn(word)
-        return ids
+        return self.encoder.learn(word)

@@ -185,6 +185,24 @@ def test_words_with_marks_and_line_breaks_are_looked_up():
     assert counted.texts < 10
 
 
+def test_letters_are_tokenised_once_whatever_stands_around_them():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model, self.words = tokenizer, self, 0
+            self.encode_batch_fast, self.inner = tokenizer.encode_batch_fast, tokenizer.model
+
+        def tokenize(self, word):
+            self.words += 1
+            return self.inner.tokenize(word)
+
+    words = sorted(set(WORDS))[:20]
+    text = " ".join(f"{a}.\n{b}" for a in words for b in words)
+    encoder = tokens.Encoder(tokens.definition())
+    encoder.tokenizer = counted = Counted(encoder.tokenizer)
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == counted.tokenizer.encode(text, add_special_tokens=False).ids
+    assert counted.words <= 2 * len(words)
+
+
 def _encoded(texts, end):
     encoding = Tokenizer.from_str(tokens.definition()).encode_batch([t or "" for t in texts], add_special_tokens=False)
     return [[*e.ids, end] for e in encoding]
