@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strataforge.llm.tokens import encoder
@@ -77,9 +77,9 @@ def pack_documents(
     ranked = pieces.withColumn("rank_group", group).withColumn(
         "rank", F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("id", "start")) - 1)
     ranked = ranked.join(
-        F.broadcast(spark.createDataFrame(before, "length int, rank_group long, before long")), ["length", "rank_group"]
+        _small_table(spark, before, ["length", "rank_group", "before"]), ["length", "rank_group"]
     ).withColumn("rank", F.col("rank") + F.col("before"))
-    slots = F.broadcast(spark.createDataFrame(slots, "slot_length int, from_rank long, to_rank long, sequence long, offset long"))
+    slots = _small_table(spark, slots, ["slot_length", "from_rank", "to_rank", "sequence", "offset"])
     rests = ranked.join(
         slots, (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
     ).withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("from_rank"))
@@ -90,6 +90,14 @@ def pack_documents(
     return rests.select(columns).unionByName(full.select(columns)).withColumn("length", F.col("length").cast("long")).withColumnRenamed("id", id_col)
 
 
+def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
+    """Rows of whole numbers for a broadcast join. Spark takes an Arrow table
+    as it is; for a list of rows it would start more Python processes in every
+    executor, which then stay in memory."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table([pa.array(x) for x in columns], names)))
+
+
 def _slots(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int, int]]:
     """For ranks of pieces of one length: the sequence of the first of them
     (later ones follow one by one) and their offset there."""

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words met lately that a task's process remembers, twice at most.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Texts that the tokenizer gets at once.
 _TOGETHER = 5_000
 #: Characters that stand at the end of many words and are no part of them.

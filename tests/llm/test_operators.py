@@ -6,11 +6,12 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strataforge.llm import decontamination, fingerprints, importance, main_text, near_duplicates, packing, token_store, tokens, toxicity, url_filter, warc
+from strataforge.llm import decontamination, fingerprints, importance, main_text, near_duplicates, packing, token_store, tokens, toxicity, url_filter, warc, words
 
 RNG = np.random.default_rng(5)
 WORDS = ["".join(RNG.choice(list("abcdeéß"), 4)) for _ in range(400)]
@@ -86,6 +87,19 @@ def test_near_duplicates_of_many_texts_with_one_passage(spark, monkeypatch, bloc
     assert sorted((r.doc_id, r.component_id) for r in got) == list(enumerate(want))
 
 
+def test_signing_long_batches_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {})
+    # Made-up words; 16 MB of text in one batch.
+    text = " ".join(f"w{i}" for i in range(18_000))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(130)), pa.array([text] * 130)], ["id", "text"])
+    tracemalloc.start()
+    for _ in near_duplicates._sign(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 57e6
+
+
 def test_pairs_at_the_threshold_are_confirmed_without_python(spark):
     sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3]), (3, [1, 2, 5])], "id long, shingles array<long>")
     linked = near_duplicates._confirmed(spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long"), sets)
@@ -223,6 +237,15 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
     assert packing.pack_documents(empty, tokens.definition(), end_id=0).count() == 0
 
 
+def test_packing_sends_its_tables_without_python_tasks(spark, docs, monkeypatch):
+    def parallelize(*_):
+        raise AssertionError("a list of rows would start Python processes that stay in memory")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", parallelize)
+    pieces = packing.pack_documents(docs, tokens.definition(), end_id=0)
+    assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
 def test_token_store_round_trip(spark, docs, texts, empty, workdir):
     token_store.write_token_store(docs, workdir + "/t", tokens.definition(), end_id=2)
     got = sorted(token_store.read_token_store(spark, workdir + "/t").collect())
