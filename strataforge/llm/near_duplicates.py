@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strataforge.llm.words import SPACED, constants, mix, runs, slices, word_hashes
 from strataforge.operators.components import connected_components
-from strataforge.session import store
+from strataforge.session import store, stored_meanwhile
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -82,16 +82,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "shingle-classes",
     )
     shared = store(_shared_keys(classes), "shared-signature-keys")
-    sets = store(
-        texts.join(shared.select("id").distinct(), "id").mapInArrow(_shingles, "id long, shingles array<long>"), "shingle-sets"
-    )
-
     named = classes.select("set_a", "set_b", "id", F.col("id").alias("component_id"))
-    named = store(_relabel(named, connected_components(_confirmed(_hub_pairs(shared, classes), sets))), "shingle-groups")
-    member = store(_open_members(shared, named, classes), "open-members")
-    listed = _between_groups(_confirmed(_open_pairs(member.where(f"outsiders < {LISTED_OUTSIDERS}"), classes), sets), named)
-    in_blocks = _block_links(member.where(f"outsiders >= {LISTED_OUTSIDERS}"), sets)
-    named = _relabel(named, connected_components(listed.unionByName(in_blocks))).drop("id")
+    # The full sets are by far the largest table. All links are found inside this block.
+    with stored_meanwhile(
+        texts.join(shared.select("id").distinct(), "id").mapInArrow(_shingles, "id long, shingles array<long>"), "shingle-sets"
+    ) as sets:
+        named = store(_relabel(named, connected_components(_confirmed(_hub_pairs(shared, classes), sets))), "shingle-groups")
+        member = store(_open_members(shared, named, classes), "open-members")
+        listed = _between_groups(_confirmed(_open_pairs(member.where(f"outsiders < {LISTED_OUTSIDERS}"), classes), sets), named)
+        in_blocks = _block_links(member.where(f"outsiders >= {LISTED_OUTSIDERS}"), sets)
+        named = _relabel(named, connected_components(listed.unionByName(in_blocks))).drop("id")
 
     member = signed.join(named, ["set_a", "set_b"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

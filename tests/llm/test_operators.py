@@ -4,6 +4,7 @@ copies, repeated ids and columns whose names clash with internal ones."""
 
 import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strataforge.llm import decontamination, fingerprints, importance, main_text, near_duplicates, packing, token_store, tokens, toxicity, url_filter, warc, words
+from strataforge.session import checkpoint_root
 
 RNG = np.random.default_rng(5)
 WORDS = ["".join(RNG.choice(list("abcdeéß"), 4)) for _ in range(400)]
@@ -125,6 +127,15 @@ def test_links_that_span_all_connected_cells():
         assert len(links) == 2 * n + 3 - len(reach(links))
 
 
+def test_shingle_sets_do_not_stay_on_disk(spark, docs, texts):
+    tables = Path(checkpoint_root(spark).removeprefix("file:")) / "tables"
+    before = set(tables.glob("*"))
+    groups = near_duplicates.near_duplicates(docs)
+    left = {path.name.rsplit("-", 1)[0] for path in set(tables.glob("*")) - before}
+    assert "shingle-signatures" in left and "shingle-sets" not in left
+    assert groups.count() == len(texts)
+
+
 def test_near_duplicates_with_unlucky_signatures(spark):
     # Pairs at a similarity of 0.75 whose signatures happen to differ in 16 or 17 values.
     rows = []
